@@ -1,0 +1,34 @@
+"""Size-checked use of small reference tables (watchlist, previous closes).
+
+A table is only broadcast, or folded into a plan as a constant list, after its row count has
+been checked against a bound; beyond the bound the callers fall back to a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A watchlist is a hand-maintained list of symbols; this bound leaves ample room while keeping
+# a broadcast copy small (one short string and an int per row).
+MAX_BROADCAST_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for a side proven to have at most ``limit`` rows, else no hint."""
+    return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def bounded_list(df: DataFrame, columns, limit: int = MAX_BROADCAST_ROWS) -> Column:
+    """The rows of a small table as one constant array column (a scalar subquery).
+
+    Raises when the table exceeds ``limit`` rows, since the list travels with every task.
+    """
+    if not row_count_at_most(df, limit):
+        raise ValueError(f"reference table exceeds {limit} rows; use a join instead")
+    return df.select(F.collect_list(F.struct(*columns))).scalar()

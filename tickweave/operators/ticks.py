@@ -37,8 +37,10 @@ def _tick_condition() -> F.Column:
             & F.col("_micros").isNotNull())
 
 
-def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None) -> DataFrame:
-    """Typed tick rows with ``event_time`` and the local ``trade_date``."""
+def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None,
+                 keep_value: bool = False) -> DataFrame:
+    """Typed tick rows with ``event_time`` and the local ``trade_date`` (and the raw
+    ``value`` when ``keep_value``)."""
     event_time = micros_to_timestamp(F.col("_micros"))
     date = local_date(event_time) if offset_seconds is None else local_date(event_time,
                                                                            offset_seconds)
@@ -54,7 +56,8 @@ def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None) -> DataFr
                 F.col("_j.serial").alias("serial"), F.col("_j.id").alias("id"),
                 F.col("_j.channel").alias("channel"),
                 F.col("_j.yesterday_price").alias("yesterday_price"),
-                event_time.alias("event_time"), date.alias("trade_date")))
+                event_time.alias("event_time"), date.alias("trade_date"),
+                *(["value"] if keep_value else [])))
 
 
 def rejected_ticks(parsed: DataFrame) -> DataFrame:

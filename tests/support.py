@@ -58,7 +58,7 @@ def _normalise(value):
     if isinstance(value, (list, tuple)):
         return tuple(_normalise(v) for v in value)
     if isinstance(value, dict):
-        return tuple((k, _normalise(v)) for k, v in value.items())
+        return tuple(_normalise(v) for v in value.values())
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         return _normalise(value.tolist())
     if hasattr(value, "item"):

@@ -57,22 +57,25 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
                                                      "key", "value")
 
 
-def keep_latest(decoded: DataFrame, key, columns) -> DataFrame:
+def keep_latest(decoded: DataFrame, key, columns, count_versions: bool = False) -> DataFrame:
     """One row per key: the version with the latest current_time, then highest offset.
 
-    Adds ``source_offset``, the offset of the kept record.
+    Keeps ``offset`` of the kept record; ``count_versions`` adds ``_versions``, the number of
+    records (repeats included) that carried the key.
     """
     payload = [c for c in columns if c not in key] + ["offset"]
-    kept = (decoded
-            .groupBy(*key)
-            .agg(F.max_by(F.struct(*payload), version_key("current_time", "offset"))
-                 .alias("_v")))
-    return kept.select(*key, *[F.col(f"_v.{c}").alias(c) for c in payload])
+    measures = [F.max_by(F.struct(*payload), version_key("current_time", "offset"))
+                .alias("_v")]
+    if count_versions:
+        measures.append(F.count(F.lit(1)).alias("_versions"))
+    kept = decoded.groupBy(*key).agg(*measures)
+    return kept.select(*key, *[F.col(f"_v.{c}").alias(c) for c in payload],
+                       *(["_versions"] if count_versions else []))
 
 
-def _with_storage_columns(kept: DataFrame, columns) -> DataFrame:
+def _with_storage_columns(kept: DataFrame, columns, extra=()) -> DataFrame:
     return kept.select(*columns, local_date("start").alias("trade_date"),
-                       F.col("offset").alias("source_offset"))
+                       F.col("offset").alias("source_offset"), *extra)
 
 
 def final_bars(log: DataFrame) -> DataFrame:
@@ -82,8 +85,9 @@ def final_bars(log: DataFrame) -> DataFrame:
     return _with_storage_columns(kept, schemas.BAR_COLUMNS)
 
 
-def final_averages(log: DataFrame) -> DataFrame:
+def final_averages(log: DataFrame, count_versions: bool = False) -> DataFrame:
     """Daily average table rows: final average per (symbol, MA_type, start)."""
     decoded = decode_average_messages(log).where("_accepted")
-    kept = keep_latest(decoded, AVERAGE_KEY, schemas.AVERAGE_COLUMNS)
-    return _with_storage_columns(kept, schemas.AVERAGE_COLUMNS)
+    kept = keep_latest(decoded, AVERAGE_KEY, schemas.AVERAGE_COLUMNS, count_versions)
+    return _with_storage_columns(kept, schemas.AVERAGE_COLUMNS,
+                                 ["_versions"] if count_versions else [])

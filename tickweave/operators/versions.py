@@ -73,7 +73,7 @@ def keep_latest(decoded: DataFrame, key, columns, count_versions: bool = False)
                        *(["_versions"] if count_versions else []))
 
 
-def _with_storage_columns(kept: DataFrame, columns, extra=()) -> DataFrame:
+def with_storage_columns(kept: DataFrame, columns, extra=()) -> DataFrame:
     return kept.select(*columns, local_date("start").alias("trade_date"),
                        F.col("offset").alias("source_offset"), *extra)
 
@@ -82,12 +82,12 @@ def final_bars(log: DataFrame) -> DataFrame:
     """Daily bar table rows: final bar per (symbol, start), with trade_date and source_offset."""
     decoded = decode_bar_messages(log).where("_accepted")
     kept = keep_latest(decoded, BAR_KEY, schemas.BAR_COLUMNS)
-    return _with_storage_columns(kept, schemas.BAR_COLUMNS)
+    return with_storage_columns(kept, schemas.BAR_COLUMNS)
 
 
 def final_averages(log: DataFrame, count_versions: bool = False) -> DataFrame:
     """Daily average table rows: final average per (symbol, MA_type, start)."""
     decoded = decode_average_messages(log).where("_accepted")
     kept = keep_latest(decoded, AVERAGE_KEY, schemas.AVERAGE_COLUMNS, count_versions)
-    return _with_storage_columns(kept, schemas.AVERAGE_COLUMNS,
+    return with_storage_columns(kept, schemas.AVERAGE_COLUMNS,
                                  ["_versions"] if count_versions else [])

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickweave import schemas
+from tickweave.functions.columns import local_date
 from tickweave.operators import versions
+from tickweave.plans import ticks as tick_plans
+from tickweave.sinks import tables as sink_tables
 from tickweave.sources import tables
 
 
@@ -16,3 +21,56 @@ def daily_bar_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_average_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final version of every average window with its local trade date and offset."""
     return versions.final_averages(tables.average_log(spark, data_dir))
+
+
+def _offset_midpoint(log: DataFrame):
+    """A split offset inside the topic's range (any split gives the same merged table)."""
+    return log.select(F.floor((F.min("offset") + F.max("offset")) / 2).cast("long")).scalar()
+
+
+def merged_bars(log: DataFrame, split) -> DataFrame:
+    """The daily bar table built from records below ``split``, then merged with the rest."""
+    initial = versions.final_bars(log.where(F.col("offset") < split))
+    incoming = versions.decode_bar_messages(log.where(F.col("offset") >= split))
+    return sink_tables.merge_latest(initial, incoming.where("_accepted"), versions.BAR_KEY,
+                                    schemas.BAR_COLUMNS)
+
+
+def merged_averages(log: DataFrame, split) -> DataFrame:
+    """The daily average table built from records below ``split``, then merged with the rest."""
+    initial = versions.final_averages(log.where(F.col("offset") < split))
+    incoming = versions.decode_average_messages(log.where(F.col("offset") >= split))
+    return sink_tables.merge_latest(initial, incoming.where("_accepted"),
+                                    versions.AVERAGE_KEY, schemas.AVERAGE_COLUMNS)
+
+
+def daily_bar_merge(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """The daily bar table kept current by merging newly arrived bar messages into it."""
+    log = tables.bar_log(spark, data_dir)
+    return merged_bars(log, F.lit(split) if split is not None else _offset_midpoint(log))
+
+
+def daily_average_merge(spark: SparkSession, data_dir: str,
+                        split: int | None = None) -> DataFrame:
+    """The daily average table kept current by merging newly arrived average messages."""
+    log = tables.average_log(spark, data_dir)
+    return merged_averages(log, F.lit(split) if split is not None else _offset_midpoint(log))
+
+
+def backfill_bars(bars: DataFrame, dates) -> DataFrame:
+    """Recomputed bars of the chosen local trading dates, with ``trade_date``."""
+    with_date = bars.withColumn("trade_date", local_date("start"))
+    if isinstance(dates, (list, tuple, set)):
+        return with_date.where(F.col("trade_date").isin(list(dates)))
+    return with_date.where(F.col("trade_date") == dates)
+
+
+def bar_backfill(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
+    """Bars recomputed from the whole tick topic for chosen dates (default: the latest date).
+
+    ``tickweave.sinks.tables.replace_dates`` writes them over just those date partitions.
+    """
+    bars = tick_plans.tick_bars(spark, data_dir)
+    if dates is None:
+        dates = bars.select(F.max(local_date("start"))).scalar()
+    return backfill_bars(bars, dates)

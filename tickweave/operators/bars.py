@@ -74,7 +74,7 @@ def bar_aggregates(ticks: DataFrame, interval: str = "1 second",
 
 
 def finish_bars(agg: DataFrame, idle: str = "zero", digits: int | None = 2,
-                message_fields: bool = True) -> DataFrame:
+                message_fields: bool = True, keep_window: bool = False) -> DataFrame:
     """Derive VWAP, percent change and the real/filled label from ``bar_aggregates``.
 
     ``idle='zero'`` prices a bar without traded size at VWAP 0 (so its change reads -100%
@@ -103,7 +103,7 @@ def finish_bars(agg: DataFrame, idle: str = "zero", digits: int | None = 2,
         head = ["symbol", "type", "start", "end", "current_time"]
     else:
         head = ["symbol", "start", "end"]
-    return out.select(*head, *BAR_MEASURES)
+    return out.select(*head, *BAR_MEASURES, *(["window"] if keep_window else []))
 
 
 def vwap_bars(ticks: DataFrame, interval: str = "1 second", idle: str = "zero",

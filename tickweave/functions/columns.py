@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The market's zone is a fixed UTC+08:00 offset (no daylight saving).
 MARKET_OFFSET_SECONDS = 8 * 3600
@@ -26,6 +27,35 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(col_or(text)).isNotNull(), F.lit(False))
 
 
+CORRUPT_FIELD = "_corrupt_record"
+
+
+def decode_json(df: DataFrame, text_col: str, schema: T.StructType,
+                alias: str = "_j", flag: str = "_is_object") -> DataFrame:
+    """Decode a JSON text column once into struct ``alias`` and a never-NULL ``flag`` that
+    says whether the text is a JSON object.
+
+    Decoding is permissive: a field of the wrong type becomes NULL, the other fields survive.
+    The struct is produced by a one-element generator, which keeps later filters on its
+    fields from being pushed below it and re-parsing the text once per referenced field.
+    Text that fails to parse, or is not an object, leaves every field NULL and its raw text in
+    a corrupt-record field; a record that is an object but only has a mistyped field looks
+    the same, so only those rare rows are checked again with ``json_object_keys``.
+    """
+    with_corrupt = T.StructType(list(schema.fields)
+                                + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+    parsed = F.from_json(text_col, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    out = df.select("*", F.explode(F.array(parsed)).alias(alias))
+    j = F.col(alias)
+    any_field = F.lit(False)
+    for name in schema.fieldNames():
+        any_field = any_field | j[name].isNotNull()
+    is_object = (F.when(j.isNull(), F.lit(False))
+                 .when(j[CORRUPT_FIELD].isNull() | any_field, F.lit(True))
+                 .otherwise(is_json_object(text_col)))
+    return out.withColumn(flag, is_object)
+
+
 def digits_to_micros(text: Column | str) -> Column:
     """Epoch microseconds from an integer JSON token or a string of digits, else NULL.
 

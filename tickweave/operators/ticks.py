@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.functions.columns import (
-    digits_to_micros, is_json_object, local_date, micros_to_timestamp)
+    decode_json, digits_to_micros, local_date, micros_to_timestamp)
 
 
 def distinct_records(log: DataFrame, keys=("partition", "offset")) -> DataFrame:
@@ -26,9 +26,7 @@ def parse_tick_values(log: DataFrame) -> DataFrame:
     Decoding is permissive: a field of the wrong type becomes NULL and the rest of the record
     survives; text that is not a JSON object never stops the job.
     """
-    return (log
-            .withColumn("_is_object", is_json_object("value"))
-            .withColumn("_j", F.from_json("value", schemas.TICK_JSON))
+    return (decode_json(log, "value", schemas.TICK_JSON)
             .withColumn("_micros", digits_to_micros(F.col("_j.time"))))
 
 

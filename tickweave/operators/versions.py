@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import schemas
-from tickweave.functions.columns import is_json_object, local_date, version_key
+from tickweave.functions.columns import decode_json, local_date, version_key
 
 BAR_KEY = ("symbol", "start")
 AVERAGE_KEY = ("symbol", "MA_type", "start")
@@ -21,8 +21,7 @@ _TIME_FIELDS = ("start", "end", "current_time", "last_data_time")
 
 
 def _decode(log: DataFrame, json_schema, fields, required) -> DataFrame:
-    parsed = (log.withColumn("_is_object", is_json_object("value"))
-              .withColumn("_j", F.from_json("value", json_schema)))
+    parsed = decode_json(log, "value", json_schema)
     cols = []
     for name, dtype in fields:
         c = F.col(f"_j.{name}")

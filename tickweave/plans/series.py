@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickweave.functions.columns import (
-    is_json_object, local_date, local_minute_start, local_time_label, ma_length)
+    decode_json, local_date, local_minute_start, local_time_label, ma_length)
 from tickweave.operators import versions
 from tickweave.plans import averages as avg_plans
 from tickweave.sources import tables
@@ -120,9 +121,10 @@ def active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_feed(bar_records: DataFrame, average_records: DataFrame) -> DataFrame:
     """Bar and average topic records merged into one tagged feed for chart clients."""
     def tagged(df, source):
-        obj = is_json_object("value")
-        j = F.from_json("value", "type string, symbol string, `end` string")
-        return (df.withColumn("_obj", obj).withColumn("_j", j)
+        schema = T.StructType([T.StructField("type", T.StringType()),
+                               T.StructField("symbol", T.StringType()),
+                               T.StructField("end", T.StringType())])
+        return (decode_json(df, "value", schema, flag="_obj")
                 .select(F.lit(source).alias("source"), "offset", "key",
                         F.when(F.col("_obj"), F.col("_j.type")).alias("kind"),
                         F.when(F.col("_obj"), F.col("_j.symbol")).alias("symbol"),

@@ -30,23 +30,30 @@ BAR_MEASURES = ["last_data_time", "real_data_count", "filled_data_count", "real_
                 "price_change_percentage"]
 
 
+TICK_FIELDS = ["symbol", "type", "price", "size", "volume", "serial", "yesterday_price",
+               "event_time"]
+
+
 def bar_aggregates(ticks: DataFrame, interval: str = "1 second",
                    record_keys: tuple[str, ...] | None = None) -> DataFrame:
     """Per (window, symbol): traded value and size, counts, last volume and previous close.
 
     ``ticks`` needs symbol, type, price, size, volume, serial, yesterday_price, event_time.
     When ``record_keys`` are given (such as ``("partition", "offset")``), ticks sharing them are
-    copies of one record and count once. Each tick is first reduced to fixed-width values so
-    that both the copy collapse and the bar aggregate stay hash aggregates with map-side
+    copies of one record and count once: copies are identical rows, so ``distinct()`` over the
+    tick fields drops them with a key-only hash aggregate (partial, so copies collapse before
+    the shuffle). The ordering key and exact traded value are computed after that, and the
+    bar aggregate keeps fixed-width buffers, so it stays a hash aggregate with map-side
     partial aggregation. The result keeps the ``window`` struct so streaming plans can chain.
     """
+    if record_keys:
+        ticks = ticks.select(*TICK_FIELDS, *record_keys).distinct()
     trade = is_trade("type")
     key = tick_order_key("event_time", "serial", trade)
     traded = F.when(trade & F.col("price").isNotNull() & F.col("size").isNotNull(),
                     F.col("price").cast(PRICE_DECIMAL) * F.col("size").cast(SIZE_DECIMAL))
     per_tick = ticks.select(
         F.window("event_time", interval).alias("window"), "symbol",
-        *(record_keys or ()),
         traded.alias("_traded"),
         F.when(trade, F.col("size")).alias("_size"),
         F.when(trade, F.col("volume")).otherwise(F.lit(0).cast("long")).alias("_volume"),
@@ -56,12 +63,6 @@ def bar_aggregates(ticks: DataFrame, interval: str = "1 second",
         is_heartbeat("type").cast("int").alias("_is_heartbeat"),
         F.col("yesterday_price").alias("_yp"),
         F.when(F.col("yesterday_price").isNotNull(), key).alias("_yp_key"))
-    if record_keys:
-        # Copies of a record are identical, so max() of each field is the field itself.
-        per_tick = (per_tick.groupBy("window", "symbol", *record_keys)
-                    .agg(*[F.max(c).alias(c) for c in
-                           ("_traded", "_size", "_volume", "_key", "_time", "_is_trade",
-                            "_is_heartbeat", "_yp", "_yp_key")]))
     return (per_tick
             .groupBy("window", "symbol")
             .agg(F.sum("_traded").alias("_traded_value"),

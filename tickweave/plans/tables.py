@@ -72,5 +72,7 @@ def bar_backfill(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
     """
     bars = tick_plans.tick_bars(spark, data_dir)
     if dates is None:
-        dates = bars.select(F.max(local_date("start"))).scalar()
+        # A bar's local date is its ticks' date, so the latest date comes from the
+        # decoded ticks without computing the bars twice.
+        dates = tick_plans.tick_records(spark, data_dir).select(F.max("trade_date")).scalar()
     return backfill_bars(bars, dates)

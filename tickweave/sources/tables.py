@@ -25,20 +25,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Decoding JSON text is the costliest per-record step and runs before the first shuffle,
+    so it only uses as many cores as the scan has splits. A large landing has far more splits
+    than cores and is left alone; a small one (few files with one row group each) is
+    redistributed round-robin first, which is cheap at that size.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed topic (records with JSON values), spread over the cores for decoding."""
+    return spread_scan(read_table(spark, data_dir, name))
+
+
 def tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tick_log")
+    return read_topic(spark, data_dir, "tick_log")
 
 
 def bar_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bar_log")
+    return read_topic(spark, data_dir, "bar_log")
 
 
 def average_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "average_log")
+    return read_topic(spark, data_dir, "average_log")
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_lines")
+    return read_topic(spark, data_dir, "feed_lines")
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

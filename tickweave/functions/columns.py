@@ -70,6 +70,23 @@ def micros_to_timestamp(micros: Column | str) -> Column:
     return F.timestamp_micros(col_or(micros))
 
 
+def timestamp_to_micros(ts: Column | str) -> Column:
+    """Epoch microseconds of an instant (the heartbeat ``time`` field)."""
+    return F.unix_micros(col_or(ts))
+
+
+def iso_to_millis(text: Column | str) -> Column:
+    """Epoch milliseconds from ISO-8601 text with a zone offset; NULL when unparseable."""
+    return F.unix_millis(col_or(text).try_cast("timestamp"))
+
+
+def millis_to_iso(millis: Column | str, zone: str = "+08:00") -> Column:
+    """ISO-8601 text with milliseconds and the given zone offset from epoch milliseconds
+    (rendered in a UTC session, the library's default)."""
+    local = F.from_utc_timestamp(F.timestamp_millis(col_or(millis)), zone)
+    return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit(zone))
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact floor division of a 64-bit integer column by a positive constant."""
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")

@@ -97,3 +97,11 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "
     return reader.load().select(
         "offset", "partition", F.col("timestamp").alias("ingest_time"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def feed_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Captured feed messages stored as text, one message per line, as ``raw`` with the time
+    the line was read as ``received_at`` (batch or stream)."""
+    reader = spark.readStream if streaming else spark.read
+    return (reader.format("text").load(path)
+            .select(F.col("value").alias("raw"), F.current_timestamp().alias("received_at")))

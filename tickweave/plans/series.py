@@ -149,3 +149,27 @@ def average_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(F.col("window_data_count") < n, 1)).alias("partial"),
                  F.count(F.when(F.col("count_of_vwap") == 0, 1)).alias("no_trades"),
                  F.sum(F.col("_versions") - 1).cast("long").alias("superseded")))
+
+
+def daily_candles(bars: DataFrame) -> DataFrame:
+    """Per symbol and local trading date: open, high, low and close VWAP over the seconds
+    that traded, the traded size, and how many seconds traded or stayed idle."""
+    traded = F.coalesce(F.col("size_per_sec") > 0, F.lit(False)) & \
+        F.col("vwap_price_per_sec").isNotNull()
+    vwap = F.when(traded, F.col("vwap_price_per_sec"))
+    when_traded = F.when(traded, F.col("start"))
+    return (bars.groupBy("symbol", "trade_date")
+            .agg(F.min_by("vwap_price_per_sec", when_traded).alias("open"),
+                 F.max(vwap).alias("high"), F.min(vwap).alias("low"),
+                 F.max_by("vwap_price_per_sec", when_traded).alias("close"),
+                 F.sum(F.when(traded, F.col("size_per_sec"))).alias("traded_size"),
+                 F.count(F.when(traded, 1)).alias("traded_seconds"),
+                 F.count(F.when(~traded, 1)).alias("idle_seconds"),
+                 F.min(when_traded).alias("first_trade_second"),
+                 F.max(when_traded).alias("last_trade_second"))
+            .where(F.col("traded_seconds") > 0))
+
+
+def session_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily candles per symbol from the stored one-second bars of the bar topic."""
+    return daily_candles(avg_plans.kept_bars(spark, data_dir))

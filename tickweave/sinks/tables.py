@@ -37,9 +37,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN,
-                     order_by=()) -> None:
-    """Replace exactly the partitions present in ``df``; create the table when missing."""
-    out = df.repartition(partition_col)
+                     order_by=(), spread_by=("symbol",)) -> None:
+    """Replace exactly the partitions present in ``df``; create the table when missing.
+
+    Rows are hash-spread by date and ``spread_by`` so that one date's files are written by
+    several tasks instead of one (a day holds every symbol's seconds).
+    """
+    spread = [c for c in spread_by if c in df.columns]
+    out = df.repartition(partition_col, *spread)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

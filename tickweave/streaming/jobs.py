@@ -17,6 +17,7 @@ a folder of landed files through ``sources.tables.stream_table``) and returns st
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -247,7 +248,11 @@ def start_bars_with_averages(bar_stream: DataFrame, average_stream: DataFrame, w
                 return
             kept_bars = (spark.read.parquet(bar_table)
                          .where(F.col("trade_date").isin(dates)))
+            # An average is dated by its start, up to a window length before its end, so
+            # the day before each touched date is read as well; other dates are pruned.
+            avg_dates = sorted(set(dates) | {d - timedelta(days=1) for d in dates})
             kept_avgs = (spark.read.parquet(avg_table)
+                         .where(F.col("trade_date").isin(avg_dates))
                          if sink_tables.table_exists(spark, avg_table)
                          else spark.createDataFrame([], schemas.AVERAGE))
             pairs = (pair_bars_with_averages(kept_bars, kept_avgs)

@@ -140,3 +140,20 @@ def test_repeated_record_counts_once_but_republished_counts_twice(spark):
     out = bars.vwap_bars(df, record_keys=("partition", "offset")).collect()
     assert out[0]["real_data_count"] == 2
     assert out[0]["size_per_sec"] == 4
+
+
+def test_live_heartbeats_batch_form(spark):
+    """One heartbeat per watched symbol for the current second, with today's close."""
+    import support
+    from tickweave.plans import heartbeats
+    from tickweave.sources import tables
+    data_dir = support.scale_dir("sf0.001")
+    beats = heartbeats.live_heartbeats(spark, data_dir).collect()
+    watched = {r["symbol"] for r in tables.watchlist(spark, data_dir).collect()}
+    assert {r["symbol"] for r in beats} == watched and len(beats) == len(watched)
+    assert len({r["time"] for r in beats}) == 1
+    closes = {(r["symbol"], r["trade_date"]): r["close_price"]
+              for r in tables.prior_closes(spark, data_dir).collect()}
+    for r in beats:
+        assert r["type"] == "heartbeat" and r["size"] == 0 and r["price"] == 0.0
+        assert r["yesterday_price"] == closes.get((r["symbol"], r["trade_date"]))

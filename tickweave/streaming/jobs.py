@@ -125,13 +125,25 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, sink=None,
     return writer.format("parquet").start(path)
 
 
+def _file_writer(root: str):
+    """Messages of a batch into the batch's own folder; helper ordering columns dropped."""
+    def write(msgs: DataFrame, batch_id: int) -> None:
+        _write_batch(msgs.drop(*[c for c in msgs.columns if c.startswith("_")]), root, batch_id)
+    return write
+
+
 def start_tick_bars(tick_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
-                    name: str = "tick_bars"):
+                    name: str = "tick_bars", message_writer=None):
     """The bar job: final bars as keyed JSON messages (ordered by start) and as a typed
-    table, plus the quarantine of undecodable records. Returns (bar query, reject query)."""
+    table, plus the quarantine of undecodable records. Returns (bar query, reject query).
+
+    ``message_writer(messages, batch_id)`` publishes the messages (for example
+    ``sinks.messages.kafka_writer``); by default they land in ``out_dir/messages``.
+    """
     trigger = trigger or {"processingTime": "1 second"}
-    messages_dir, table_dir = os.path.join(out_dir, "messages"), os.path.join(out_dir, "bars")
+    table_dir = os.path.join(out_dir, "bars")
+    message_writer = message_writer or _file_writer(os.path.join(out_dir, "messages"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -139,7 +151,7 @@ def start_tick_bars(tick_stream: DataFrame, out_dir: str, checkpoint_dir: str,
             _write_batch(batch, table_dir, batch_id, ("start", "symbol"))
             msgs = messages.encode(batch.withColumn("_start", F.col("start")), "symbol",
                                    keep=("_start",))
-            _write_batch(msgs, messages_dir, batch_id, ("_start", "key"))
+            message_writer(msgs.sortWithinPartitions("_start", "key"), batch_id)
         finally:
             batch.unpersist()
 
@@ -152,12 +164,13 @@ def start_tick_bars(tick_stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def start_average_job(averages: DataFrame, out_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None, name: str = "averages", keyed: bool = True):
+                      trigger: dict | None = None, name: str = "averages", keyed: bool = True,
+                      message_writer=None):
     """Averages of all lengths as JSON messages on one output (ordered by start, then
-    MA_type) and as a typed table."""
+    MA_type) and as a typed table; ``message_writer`` as in ``start_tick_bars``."""
     trigger = trigger or {"processingTime": "15 seconds"}
-    messages_dir, table_dir = (os.path.join(out_dir, "messages"),
-                               os.path.join(out_dir, "averages"))
+    table_dir = os.path.join(out_dir, "averages")
+    message_writer = message_writer or _file_writer(os.path.join(out_dir, "messages"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -166,7 +179,7 @@ def start_average_job(averages: DataFrame, out_dir: str, checkpoint_dir: str,
             msgs = messages.encode(batch.withColumn("_start", F.col("start"))
                                    .withColumn("_ma", F.col("MA_type")),
                                    "symbol" if keyed else None, keep=("_start", "_ma"))
-            _write_batch(msgs, messages_dir, batch_id, ("_start", "_ma"))
+            message_writer(msgs.sortWithinPartitions("_start", "_ma"), batch_id)
         finally:
             batch.unpersist()
 

@@ -120,12 +120,6 @@ def local_time_label(ts: Column | str, offset_seconds: int = MARKET_OFFSET_SECON
                            F.pmod(s, F.lit(60)).cast("int"))
 
 
-def floor_to(ts: Column | str, seconds: int) -> Column:
-    """Start of the epoch-aligned bucket of ``seconds`` holding an instant."""
-    step = seconds * MICROS_PER_SECOND
-    return F.timestamp_micros(floor_div(F.unix_micros(col_or(ts)), step) * F.lit(step))
-
-
 def zero_if_null_div(numerator: Column, denominator: Column) -> Column:
     """n / d, 0 when d is 0 or NULL."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

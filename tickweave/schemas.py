@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, D, L, B, I, TS, DT = (T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType(),
-                         T.IntegerType(), T.TimestampType(), T.DateType())
+S, D, L, B, I, TS = (T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType(),
+                     T.IntegerType(), T.TimestampType())
 
 
 def _struct(fields):
@@ -58,19 +58,9 @@ AVERAGE = _struct(AVERAGE_FIELDS)
 AVERAGE_COLUMNS = [name for name, _ in AVERAGE_FIELDS]
 AVERAGE_JSON = _struct([(n, S if t == TS else t) for n, t in AVERAGE_FIELDS])
 
-# Columns of a decoded tick record (the tick staging table).
-TICK_COLUMNS = [
-    "partition", "offset", "ingest_time", "symbol", "type", "exchange", "market", "price",
-    "size", "bid", "ask", "volume", "is_continuous", "serial", "id", "channel",
-    "yesterday_price", "event_time", "trade_date",
-]
-
-# Topic log layout: what a message broker hands to a consumer.
-TOPIC_LOG = _struct([("offset", L), ("partition", I), ("ingest_time", TS), ("key", S),
-                     ("value", S)])
+# Topic log layout: what a message broker hands to a consumer (plus the publisher's id).
 TICK_LOG = _struct([("offset", L), ("partition", I), ("ingest_time", TS), ("key", S),
                     ("value", S), ("producer", S)])
-FEED_LINES = _struct([("line_id", L), ("received_at", TS), ("raw", S)])
 
 # Record type tags carried in messages.
 BAR_TYPE = "per_sec_data"

@@ -12,10 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOPIC_TABLES = ("tick_log", "bar_log", "average_log", "feed_lines")
-REFERENCE_TABLES = ("watchlist", "prior_closes", "instruments")
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

@@ -22,6 +22,7 @@ TICK_SCHEMA = ("symbol string, type string, price double, size bigint, volume bi
 
 
 def golden_ticks(spark):
+    # Ticks made up for the test (worked by hand), not market data.
     rows = [
         ("2330", "EQUITY", 568.0, 10, 1010, "1", 200.0, ts(0.1)),
         ("2330", "EQUITY", 570.0, 30, 1040, "2", 200.0, ts(0.4)),

@@ -16,6 +16,7 @@ BASE_US = 1_772_413_200 * 1_000_000
 SCHEMA = ("symbol string, type string, price double, size bigint, volume bigint, "
           "serial string, yesterday_price double, event_time timestamp")
 
+# Generated ticks, made up for the test.
 tick = st.tuples(
     st.sampled_from(["A", "B", "00670L"]),
     st.sampled_from(["EQUITY", "EQUITY", "heartbeat", None]),

@@ -19,6 +19,7 @@ BASE = 1_685_338_200  # whole epoch second used as time zero
 
 
 def tick_value(second: float, serial: int, size: int = 1, price: float = 10.0) -> str:
+    """A tick message made up for the test."""
     return json.dumps({"symbol": "2330", "type": "EQUITY", "price": price, "size": size,
                        "volume": serial * 10, "time": int((BASE + second) * 1_000_000),
                        "serial": serial, "yesterday_price": 9.5})
@@ -69,7 +70,8 @@ def test_watermark_drops_only_late_ticks(spark, scratch_dir):
 
 def test_stream_equals_batch_and_restart_adds_no_duplicates(spark, scratch_dir):
     records = [(i, tick_value(i * 0.4, i + 1, size=i % 3)) for i in range(40)]
-    records.append((40, '{"symbol": "2330", "type": "EQUITY", "time": "--"}'))  # bad time
+    # Deliberately corrupted records, made up for the test: a non-numeric time, cut-off text.
+    records.append((40, '{"symbol": "2330", "type": "EQUITY", "time": "--"}'))
     records.append((41, "{truncated"))
     records.append((3, records[3][1]))            # the same record landed twice
     src = os.path.join(scratch_dir, "src")

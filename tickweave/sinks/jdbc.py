@@ -31,7 +31,7 @@ def create_table_sql(name: str, identity: str = "GENERATED ALWAYS AS IDENTITY",
 
 
 def _ensure_table(spark, url: str, properties: dict, name: str, ddl: str) -> None:
-    """Create the date's table through the driver's JDBC connection when it is missing."""
+    """Create the date's table through the Spark driver's JDBC connection when it is missing."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -51,7 +51,7 @@ def store_daily_bars(spark, bars: DataFrame, url: str, properties: dict,
                      batch_size: int = 10) -> list[str]:
     """Append bars (with ``trade_date``) to their date's table; returns the table names.
 
-    The distinct dates of the input (a handful per run) are listed on the driver to create
+    The distinct dates of the input (a handful per run) are listed on the Spark driver to create
     the tables; the rows themselves are written by the executors.
     """
     named = bars.withColumn("_table", table_name_for("trade_date"))

@@ -31,25 +31,42 @@ avg_input AS (
     SELECT symbol, start, vwap_price_per_sec, size_per_sec, real_or_filled FROM kept_bars
 ),
 avg_expanded AS (
-    SELECT b.symbol, l.n, (CASE WHEN epoch_us(b.start) >= 0 THEN epoch_us(b.start) // 1000000 ELSE -((-epoch_us(b.start) + 999999) // 1000000) END) - r.i AS ws, b.start,
-           b.vwap_price_per_sec, b.size_per_sec, b.real_or_filled,
-           (b.vwap_price_per_sec IS NOT NULL AND b.size_per_sec IS NOT NULL
-            AND b.size_per_sec <> 0) AS valid
-    FROM avg_input b
-    CROSS JOIN (VALUES (5), (10), (15)) AS l(n)
-    CROSS JOIN range(15) AS r(i)
-    WHERE r.i < l.n
+    SELECT symbol, start, vwap_price_per_sec, size_per_sec, real_or_filled, i, sec - i AS ws,
+           (vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL AND size_per_sec <> 0) AS valid
+    FROM (SELECT b.*, (CASE WHEN epoch_us(b.start) >= 0 THEN epoch_us(b.start) // 1000000 ELSE -((-epoch_us(b.start) + 999999) // 1000000) END) AS sec, unnest(range(15)) AS i FROM avg_input b)
 ),
 avg_groups AS (
-    SELECT symbol, n, ws,
-           sum(CASE WHEN valid THEN CAST(CAST(vwap_price_per_sec AS VARCHAR) AS DECIMAL(28,10)) END) AS s,
-           count(*) FILTER (WHERE valid) AS count_of_vwap,
-           count(*) AS window_data_count,
-           count(*) FILTER (WHERE real_or_filled = 'real') AS real_data_count,
-           count(*) FILTER (WHERE real_or_filled IS NOT NULL AND real_or_filled <> 'real') AS filled_data_count,
-           min(start) AS first_in_window, max(start) AS last_in_window
+    SELECT symbol, ws,
+           sum(CASE WHEN valid AND i < 5 THEN CAST(CAST(vwap_price_per_sec AS VARCHAR) AS DECIMAL(28,10)) END) AS s_5,
+           count(*) FILTER (WHERE valid AND i < 5) AS cov_5,
+           count(*) FILTER (WHERE i < 5) AS wdc_5,
+           count(*) FILTER (WHERE i < 5 AND real_or_filled = 'real') AS real_5,
+           count(*) FILTER (WHERE i < 5 AND real_or_filled IS NOT NULL AND real_or_filled <> 'real') AS filled_5,
+           min(start) FILTER (WHERE i < 5) AS first_5,
+           max(start) FILTER (WHERE i < 5) AS last_5,
+           sum(CASE WHEN valid AND i < 10 THEN CAST(CAST(vwap_price_per_sec AS VARCHAR) AS DECIMAL(28,10)) END) AS s_10,
+           count(*) FILTER (WHERE valid AND i < 10) AS cov_10,
+           count(*) FILTER (WHERE i < 10) AS wdc_10,
+           count(*) FILTER (WHERE i < 10 AND real_or_filled = 'real') AS real_10,
+           count(*) FILTER (WHERE i < 10 AND real_or_filled IS NOT NULL AND real_or_filled <> 'real') AS filled_10,
+           min(start) FILTER (WHERE i < 10) AS first_10,
+           max(start) FILTER (WHERE i < 10) AS last_10,
+           sum(CASE WHEN valid AND i < 15 THEN CAST(CAST(vwap_price_per_sec AS VARCHAR) AS DECIMAL(28,10)) END) AS s_15,
+           count(*) FILTER (WHERE valid AND i < 15) AS cov_15,
+           count(*) FILTER (WHERE i < 15) AS wdc_15,
+           count(*) FILTER (WHERE i < 15 AND real_or_filled = 'real') AS real_15,
+           count(*) FILTER (WHERE i < 15 AND real_or_filled IS NOT NULL AND real_or_filled <> 'real') AS filled_15,
+           min(start) FILTER (WHERE i < 15) AS first_15,
+           max(start) FILTER (WHERE i < 15) AS last_15
     FROM avg_expanded
-    GROUP BY symbol, n, ws
+    GROUP BY symbol, ws
+),
+avg_lengths AS (
+    SELECT symbol, ws, 5 AS n, s_5 AS s, cov_5 AS count_of_vwap, wdc_5 AS window_data_count, real_5 AS real_data_count, filled_5 AS filled_data_count, first_5 AS first_in_window, last_5 AS last_in_window FROM avg_groups WHERE wdc_5 > 0
+    UNION ALL
+    SELECT symbol, ws, 10 AS n, s_10 AS s, cov_10 AS count_of_vwap, wdc_10 AS window_data_count, real_10 AS real_data_count, filled_10 AS filled_data_count, first_10 AS first_in_window, last_10 AS last_in_window FROM avg_groups WHERE wdc_10 > 0
+    UNION ALL
+    SELECT symbol, ws, 15 AS n, s_15 AS s, cov_15 AS count_of_vwap, wdc_15 AS window_data_count, real_15 AS real_data_count, filled_15 AS filled_data_count, first_15 AS first_in_window, last_15 AS last_in_window FROM avg_groups WHERE wdc_15 > 0
 ),
 averages_out AS (
     SELECT symbol, 'MA_data' AS type, CAST(n AS VARCHAR) || '_MA_data' AS "MA_type",
@@ -60,7 +77,7 @@ averages_out AS (
            CAST(window_data_count AS BIGINT) AS window_data_count,
            CAST(real_data_count AS BIGINT) AS real_data_count,
            CAST(filled_data_count AS BIGINT) AS filled_data_count, first_in_window, last_in_window
-    FROM avg_groups
+    FROM avg_lengths
 )
 SELECT symbol, "MA_type", start, "end", first_in_window, last_in_window, window_data_count
 FROM averages_out

@@ -173,3 +173,13 @@ def test_grid_expands_either_side(spark, monkeypatch):
     large = sorted(hb.per_watched_symbol(sessions, watchlist).collect())
     assert [tuple(r) for r in small] == [tuple(r) for r in large]
     assert len(small) == 6
+
+
+def test_unpriced_trades_leave_vwap_unknown(spark):
+    # Ticks made up for the test: the second's only trade has no price.
+    rows = [("A", "EQUITY", None, 14, 70, "1", 37.55, ts(0.3)),
+            ("A", "heartbeat", 0.0, 0, 0, "heartbeat_serial", 37.55, ts(0.1))]
+    row = bars.vwap_bars(spark.createDataFrame(rows, TICK_SCHEMA)).collect()[0]
+    assert row["size_per_sec"] == 14 and row["real_or_filled"] == "real"
+    assert row["vwap_price_per_sec"] is None
+    assert row["price_change_percentage"] is None

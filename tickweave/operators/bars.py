@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import schemas
-from tickweave.functions.columns import (
-    is_heartbeat, is_trade, percent_change, tick_order_key, zero_if_null_div)
+from tickweave.functions.columns import is_heartbeat, is_trade, percent_change, tick_order_key
 
 # Exact traded value: prices carry at most a few decimals, sizes are integers. Summing in
 # decimal makes the result independent of summation order (and so of partitioning).
@@ -82,7 +81,9 @@ def finish_bars(agg: DataFrame, idle: str = "zero", digits: int | None = 2,
     when a previous close exists); ``idle='null'`` marks both as unknown instead.
     """
     size = F.col("size_per_sec")
-    vwap = zero_if_null_div(F.col("_traded_value").cast("double"), size.cast("double"))
+    # 0 without traded size; unknown (NULL) when size was traded but no trade had a price.
+    vwap = F.when(size == 0, F.lit(0.0)).otherwise(
+        F.col("_traded_value").cast("double") / size.cast("double"))
     change = percent_change(F.col("vwap_price_per_sec"), F.col("yesterday_price"), digits)
     if idle == "null":
         vwap = F.when(size != 0, vwap)

@@ -120,11 +120,6 @@ def local_time_label(ts: Column | str, offset_seconds: int = MARKET_OFFSET_SECON
                            F.pmod(s, F.lit(60)).cast("int"))
 
 
-def zero_if_null_div(numerator: Column, denominator: Column) -> Column:
-    """n / d, 0 when d is 0 or NULL."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def percent_change(price: Column, reference: Column, digits: int | None = 2) -> Column:
     """(price - reference) / reference * 100 rounded half up; 0 when reference is NULL or 0."""
     raw = F.try_divide((price - reference) * F.lit(100.0), reference)

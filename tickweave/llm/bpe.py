@@ -20,7 +20,8 @@ VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 400_000
 
 # White space as tokenizer files understand it; str.split() also cuts at \x1c to \x1f.
-NOT_SPACE = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
+NOT_SPACE = regex.compile(
+    r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 

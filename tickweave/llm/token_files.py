@@ -22,10 +22,11 @@ VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 # Ids in one block; a longer document still has a block of its own.
 BLOCK_IDS = 1_000_000
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 
 # White space other than the single blanks and line ends of ordinary text.
-OTHER_SPACE = "\t\v\f\r\x85\xa0  　" + "".join(map(chr, range(0x2000, 0x200B))) + "  "
+OTHER_SPACE = ("\t\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"
+               + "".join(map(chr, range(0x2000, 0x200B))))
 DOUBLED = ("  ", " \n", "\n ", "\n\n")
 SPACES = f"\n {OTHER_SPACE}"
 # No merge rule crosses from other characters into white space, so texts may be cut there.
@@ -60,8 +61,7 @@ class WordEncoder:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known = {chunk: self.known[chunk] for chunk in chunks if chunk in self.known}
         plain = [chunk for chunk in new
-                 if chunk[:1] == " " and len(chunk) > 1 and "<|" not in chunk
-                 and not any(space in chunk[1:] for space in SPACES)]
+                 if chunk[:1] == " " and "<|" not in chunk and chunk.split() == [chunk[1:]]]
         for start in range(0, len(plain), 1000):
             group = plain[start:start + 1000]
             ids = np.array(self.library.encode("".join(group), add_special_tokens=False).ids)

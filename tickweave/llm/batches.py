@@ -36,12 +36,14 @@ def map_texts(documents: DataFrame, work: Work, schema: str, id_column: str = "d
     return picked.mapInArrow(run, schema)
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_blocks(batches: Iterator[pa.RecordBatch], text_column: str = "text"
+              ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one block stay near ``BLOCK_BYTES``."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        lengths = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(
+            zero_copy_only=False)
         block = np.cumsum(lengths) // BLOCK_BYTES
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):

@@ -23,6 +23,8 @@ GROUP_ITEMS = 256
 EXTRA_DIMENSIONS = 64
 ITEM_WEIGHT = 1_000.0
 LEAST_COSINE = 0.3
+# A passage with fewer telling words than this is no candidate.
+LEAST_TERMS = 2
 # Shares of an item's words, in order, and of its rarest terms that a document must hold.
 LEAST_SEQUENCE, LEAST_ANSWER = 0.7, 0.6
 ANSWER_TERMS = 5
@@ -81,30 +83,57 @@ class LatentIndex:
     other_weight: float
 
 
-def passage_sums(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sum of ``values[code]`` over every passage of a text; codes below 0 add nothing."""
-    blocks = -(-len(codes) // STRIDE)
-    known = np.flatnonzero(codes >= 0)
-    sums = np.zeros((blocks, values.shape[1]), dtype=np.float32)
-    np.add.at(sums, known // STRIDE, values[codes[known]])
-    return np.concatenate([sums[:-1] + sums[1:], sums[-1:]]) if blocks > 1 else sums
+def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of many texts behind each other, the block of every word, and the first blocks.
+
+    A passage is a block of ``STRIDE`` words and the next one. A block is left free behind
+    each text, so that no passage reaches into another text.
+    """
+    lengths = np.array([len(codes) for codes in texts])
+    first = np.concatenate([[0], np.cumsum(lengths // STRIDE + 2)])
+    within = np.concatenate([np.arange(length) for length in lengths]) if len(texts) else lengths
+    block = within // STRIDE + np.repeat(first[:-1], lengths)
+    return np.concatenate([*texts, np.zeros(0, np.int32)]), block.astype(np.int64), first
+
+
+def grouped_sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows, which begin at ``starts``: all first rows, all second rows, ..."""
+    sizes = np.diff(np.append(starts, len(rows)))
+    order = np.argsort(-sizes, kind="stable")
+    sums = rows[starts[order]]
+    longer = np.searchsorted(-sizes[order], -np.arange(1, sizes.max(initial=0)), side="left")
+    for place, count in enumerate(longer.tolist(), start=1):
+        sums[:count] += rows[starts[order[:count]] + place]
+    result = np.empty_like(sums)
+    result[order] = sums
+    return result
+
+
+def passage_sums(codes: np.ndarray, block: np.ndarray, values: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """First blocks of all passages with known words, and their sums of ``values[code]``."""
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    sums = grouped_sums(values[codes], starts)
+    present = block[starts]
+    joined = np.flatnonzero(np.diff(present) == 1)
+    passages = sums.copy()
+    passages[joined] += sums[joined + 1]
+    return present, passages
 
 
 def count_terms(documents: DataFrame, terms: dict[str, int]) -> tuple[np.ndarray, int]:
-    """Number of passages with each term, and of all passages."""
+    """Number of blocks of words with each term, and of all blocks."""
     size = len(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = TermCodes(terms), np.zeros(size + 1, dtype=np.int64)
         for batch in in_blocks(batches):
-            for text in batch.column("text").to_pylist():
-                found = codes.of(text)
-                known = np.flatnonzero(found >= 0)
-                block = known // STRIDE
-                seen = np.unique(np.concatenate([block, np.maximum(block - 1, 0)]) * size
-                                 + np.tile(found[known], 2))
-                counts[:size] += np.bincount(seen % size, minlength=size)
-                counts[size] += max(-(-len(found) // STRIDE), 0)
+            texts = [codes.of(text) for text in batch.column("text").to_pylist()]
+            found, block, _ = laid_out(texts)
+            known = found >= 0
+            seen = np.unique(block[known] * size + found[known])
+            counts[:size] += np.bincount(seen % size, minlength=size)
+            counts[size] += sum(-(-len(text) // STRIDE) for text in texts)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])],
                                          ["term", "passages"])
@@ -130,13 +159,16 @@ def sketch_passages(documents: DataFrame, terms: dict[str, int], weighted: np.nd
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, total = TermCodes(terms), np.zeros((size, width), dtype=np.float32)
         for batch in in_blocks(batches):
-            for text in batch.column("text").to_pylist():
-                found = codes.of(text)
-                known = np.flatnonzero(found >= 0)
-                if len(known):
-                    sums = passage_sums(found, weighted)
-                    before = np.concatenate([np.zeros((1, width), np.float32), sums[:-1]])
-                    np.add.at(total, found[known], (sums + before)[known // STRIDE])
+            found, block, _ = laid_out([codes.of(text)
+                                        for text in batch.column("text").to_pylist()])
+            block, found = block[found >= 0], found[found >= 0]
+            for start in range(0, len(found), 50_000):  # bounds the memory for the sums
+                part, near = found[start:start + 50_000], block[start:start + 50_000]
+                present, sums = passage_sums(part, near, weighted)
+                order = np.argsort(part, kind="stable")
+                ends = np.flatnonzero(np.diff(part[order], prepend=-1))
+                place = np.searchsorted(present, near[order])
+                total[part[order][ends]] += grouped_sums(sums[place], ends)
         slices = [total[start:start + rows].tobytes() for start in range(0, size, rows)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(slices)), pa.int64()),
                                           pa.array(slices, pa.binary())], ["slice", "sums"])
@@ -192,34 +224,44 @@ def build_index(documents: DataFrame, items: list[tuple[int, str]]) -> LatentInd
                        float(np.mean(weight[weight > 0] ** 2)) if (weight > 0).any() else 1.0)
 
 
-def matches(text: str, codes: TermCodes, index: LatentIndex) -> dict[int, tuple[float, float]]:
-    """Items that a text holds: cosine of the best passage and share of words in order."""
-    found = codes.of(text)
-    if not (found >= 0).any():
-        return {}
-    blocks = np.arange(len(found)) // STRIDE
-    squares = np.where(found >= 0, index.weight[found] ** 2,
+def matches(texts: list[str], codes: TermCodes, index: LatentIndex
+            ) -> dict[tuple[int, int], tuple[float, float]]:
+    """By text and item: cosine of the best passage and share of the item's words in order."""
+    found, block, first = laid_out([codes.of(text) for text in texts])
+    known = found >= 0
+    squares = np.where(known, index.weight[found] ** 2,
                        np.where(found == OTHER, index.other_weight, 0))
-    sums = np.bincount(blocks, squares)
-    lengths = np.sqrt(sums + np.append(sums[1:], 0)) if len(sums) > 1 else np.sqrt(sums)
-    full = np.flatnonzero(np.bincount(blocks, found >= 0)
-                          + np.append(np.bincount(blocks, found >= 0)[1:], 0) >= 2)
-    if not len(full):
-        return {}
-    latent = passage_sums(found, index.basis)[full]
-    cosine = latent @ index.placed.T / lengths[full, None]
-    held: dict[int, tuple[float, float]] = {}
-    words: list[str] = []
-    for passage, number in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-        words = words or words_of(text)
-        item, wanted, answer = index.items[number]
-        start = int(full[passage]) * STRIDE
-        region = words[max(0, start - len(wanted)):start + 2 * STRIDE + len(wanted)]
-        share = longest_common_subsequence(wanted, region) / len(wanted)
-        if share >= LEAST_SEQUENCE and len(answer.intersection(region)) >= (
-                LEAST_ANSWER * len(answer)):
-            best = held.get(item, (0.0, 0.0))
-            held[item] = max(best[0], float(cosine[passage, number])), max(best[1], share)
+    lengths = np.bincount(block, squares, minlength=int(first[-1]) + 1)
+    counts = np.bincount(block[known], minlength=int(first[-1]) + 1)
+    telling = counts[:-1] + counts[1:] >= LEAST_TERMS
+    near = np.append(telling, False) | np.append(False, telling)
+    known &= near[block]
+    block, found = block[known], found[known]
+    held: dict[tuple[int, int], tuple[float, float]] = {}
+    words: dict[int, list[str]] = {}
+    cuts = np.append(np.searchsorted(block, first[:-1]), len(block))
+    start = 0
+    while start < len(texts):  # some texts at a time, for bounded memory
+        end = max(start + 1, int(np.searchsorted(cuts, cuts[start] + 50_000, side="right")) - 1)
+        part = slice(cuts[start], cuts[end])
+        present, latent = passage_sums(found[part], block[part], index.basis)
+        size = np.sqrt(lengths[present] + lengths[present + 1])
+        cosine = latent @ index.placed.T / size[:, None]
+        for passage, number in zip(*np.nonzero(cosine >= LEAST_COSINE)):
+            text = int(np.searchsorted(first, present[passage], side="right")) - 1
+            if text not in words:
+                words = {text: words_of(texts[text])}
+            item, wanted, answer = index.items[number]
+            place = int(present[passage] - first[text]) * STRIDE
+            region = words[text][max(0, place - len(wanted)):place + 2 * STRIDE + len(wanted)]
+            if len(answer.intersection(region)) < LEAST_ANSWER * len(answer):
+                continue
+            share = longest_common_subsequence(wanted, region) / len(wanted)
+            if share >= LEAST_SEQUENCE:
+                best = held.get((text, item), (0.0, 0.0))
+                held[text, item] = (max(best[0], float(cosine[passage, number])),
+                                    max(best[1], share))
+        start = end
     return held
 
 
@@ -253,8 +295,8 @@ def _search(documents: DataFrame, index: LatentIndex | None, id_column: str, tex
         rows = []
         if shared.value is not None:
             codes = TermCodes(shared.value.terms)
-            rows = [(owner, item, *scores) for owner, text in zip(ids, texts)
-                    for item, scores in matches(text, codes, shared.value).items()]
+            rows = [(ids[text], item, *scores) for (text, item), scores in matches(
+                texts, codes, shared.value).items()]
         names = ("doc_id", "item_id", "cosine", "sequence_share")
         return {name: [row[k] for row in rows] for k, name in enumerate(names)}
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickweave.llm.batches import map_texts
+from tickweave.llm.batches import in_blocks, map_texts
 from tickweave.llm.secrets import span_list
 from tickweave.llm.tagger import EDGES, Tagger, train_tagger
 
@@ -279,10 +280,13 @@ def mask_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     Texts without personal data, NULL and empty ones included, stay as they are.
     """
 
-    @F.pandas_udf("string")
-    def masked(texts):
-        filled = texts.fillna("").tolist()
-        return texts.where(texts.isna(), [mask_text(text, spans) for text, (_, spans)
-                                          in zip(filled, finder().find(filled))])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, text_column):
+            texts = block.column(text_column).to_pylist()
+            found = finder().find([text or "" for text in texts])
+            masked = [text and mask_text(text, spans) for text, (_, spans) in zip(texts, found)]
+            place = block.schema.get_field_index(text_column)
+            yield block.set_column(place, block.schema.field(place),
+                                   pa.array(masked, block.schema.field(place).type))
 
-    return documents.withColumn(text_column, masked(F.col(text_column)))
+    return documents.mapInArrow(run, documents.schema)

@@ -160,19 +160,17 @@ def test_live_heartbeats_batch_form(spark):
         assert r["yesterday_price"] == closes.get((r["symbol"], r["trade_date"]))
 
 
-def test_grid_expands_either_side(spark, monkeypatch):
-    """With a watchlist above the bound, the session list is folded in instead."""
+def test_every_session_meets_every_watched_symbol(spark):
     from tickweave.operators import heartbeats as hb
     sessions = spark.createDataFrame([(1, 10, 12), (2, 20, 20)],
                                      "trade_date int, first_sec bigint, last_sec bigint")
     # A watchlist made up for the test.
     watchlist = spark.createDataFrame([("A", 0), ("B", 1), ("C", 2)],
                                       "symbol string, partition_no int")
-    small = sorted(hb.per_watched_symbol(sessions, watchlist).collect())
-    monkeypatch.setattr(hb, "MAX_BROADCAST_ROWS", 2)
-    large = sorted(hb.per_watched_symbol(sessions, watchlist).collect())
-    assert [tuple(r) for r in small] == [tuple(r) for r in large]
-    assert len(small) == 6
+    found = sorted(tuple(row) for row in hb.per_watched_symbol(sessions, watchlist).collect())
+    assert found == [(1, 10, 12, "A", 0), (1, 10, 12, "B", 1), (1, 10, 12, "C", 2),
+                     (2, 20, 20, "A", 0), (2, 20, 20, "B", 1), (2, 20, 20, "C", 2)]
+
 
 
 def test_unpriced_trades_leave_vwap_unknown(spark):

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 MARKET_OFFSET_SECONDS = 8 * 3600
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+MICROS_LIMIT = 9_000_000_000_000_000_000
 
 
 def col_or(c: Column | str) -> Column:
@@ -60,10 +61,27 @@ def digits_to_micros(text: Column | str) -> Column:
     """Epoch microseconds from an integer JSON token or a string of digits, else NULL.
 
     ``time`` is decoded as text, so both ``1772413203898483`` and ``"1772413203898483"``
-    arrive as digits; floats, signs and other text are rejected.
+    arrive as digits. Times before 1970 have a minus sign. Floats and other text are rejected,
+    and so are times too near the 64-bit limit for date arithmetic.
     """
     t = col_or(text)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
+    micros = F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("long"))
+    return F.when(F.abs(micros) <= MICROS_LIMIT, micros)
+
+
+def unless_unquoted(json_text: Column | str, field: str, value: Column) -> Column:
+    """``value`` of a text field, or NULL where the JSON text holds a number, flag, list or
+    object under that name (which the JSON reader would turn into text)."""
+    return F.when(~col_or(json_text).rlike(rf'"{field}"\s*:\s*[-0-9tf\[{{]'), value)
+
+
+def rounded_mean(total: Column, count: Column, digits: int) -> Column:
+    """``total / count`` rounded half up (away from zero), computed in exact integers."""
+    scale = 10 ** digits
+    twice = (F.abs(total).cast("decimal(28,10)") * F.lit(2 * scale).cast("decimal(8,0)")
+             + count.cast("decimal(12,0)"))
+    whole = F.call_function("div", twice, (count * 2).cast("decimal(13,0)"))
+    return F.when(total < 0, -whole).otherwise(whole).cast("double") / F.lit(float(scale))
 
 
 def micros_to_timestamp(micros: Column | str) -> Column:
@@ -140,7 +158,8 @@ def is_heartbeat(type_col: Column | str = "type") -> Column:
 
 # Tick ordering key: (event time, non-trades before trades, serial as a number with
 # non-numeric serials lowest) packed into one DECIMAL(38,0). A single fixed-width key keeps
-# max_by inside a hash aggregate and lets partial aggregation run before the shuffle.
+# max_by inside a hash aggregate and lets partial aggregation run before the shuffle. Groups
+# never span a local midnight, so the time within the day orders them and never overflows.
 _SERIAL_SHIFT = 2 ** 63 + 1          # maps any 64-bit serial into [1, 2^64]
 _TRADE_BIT = 2 ** 64                 # trades sort after non-trades at the same instant
 _TIME_SCALE = 10 ** 20               # > 2^65, so lower parts never carry into the time
@@ -157,7 +176,9 @@ def tick_order_key(event_time: Column | str = "event_time", serial: Column | str
     serial_num = col_or(serial).try_cast("long")
     serial_part = F.coalesce(serial_num.cast(dec) + _dec(_SERIAL_SHIFT), _dec(0))
     trade_part = F.when(trade, _dec(_TRADE_BIT)).otherwise(_dec(0))
-    time_part = F.unix_micros(col_or(event_time)).cast(dec) * _dec(_TIME_SCALE)
+    in_day = F.pmod(F.unix_micros(col_or(event_time))
+                    + F.lit(MARKET_OFFSET_SECONDS * MICROS_PER_SECOND), F.lit(MICROS_PER_DAY))
+    time_part = in_day.cast(dec) * _dec(_TIME_SCALE)
     return (time_part + trade_part + serial_part).cast(dec)
 
 

@@ -13,7 +13,7 @@ spreads a hot symbol: at most one partial row per (symbol, window) and map task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave import schemas
@@ -23,6 +23,18 @@ from tickweave.functions.columns import is_heartbeat, is_trade, percent_change,
 # decimal makes the result independent of summation order (and so of partitioning).
 PRICE_DECIMAL = "decimal(18,6)"
 SIZE_DECIMAL = "decimal(20,0)"
+# Prices from here on do not fit the exact type; their ticks are summed as doubles.
+PRICE_LIMIT = 1e12
+
+
+def traded_value(counted: Column) -> Column:
+    """Sum of price times size over the ticks that ``counted`` holds for (an aggregate)."""
+    price, size = F.col("price"), F.col("size")
+    fits = F.abs(price) < PRICE_LIMIT
+    exact = F.sum(F.when(counted & fits,
+                         price.cast(PRICE_DECIMAL) * size.cast(SIZE_DECIMAL))).cast("double")
+    large = F.sum(F.when(counted & ~fits, price * size))
+    return F.coalesce(exact + large, exact, large)
 
 BAR_MEASURES = ["last_data_time", "real_data_count", "filled_data_count", "real_or_filled",
                 "vwap_price_per_sec", "size_per_sec", "volume_till_now", "yesterday_price",
@@ -49,12 +61,9 @@ def bar_aggregates(ticks: DataFrame, interval: str = "1 second",
         ticks = ticks.select(*TICK_FIELDS, *record_keys).distinct()
     trade = is_trade("type")
     key = tick_order_key("event_time", "serial", trade)
-    traded = F.when(trade & F.col("price").isNotNull() & F.col("size").isNotNull(),
-                    F.col("price").cast(PRICE_DECIMAL) * F.col("size").cast(SIZE_DECIMAL))
     per_tick = ticks.select(
         F.window("event_time", interval).alias("window"), "symbol",
-        traded.alias("_traded"),
-        F.when(trade, F.col("size")).alias("_size"),
+        "price", "size",
         F.when(trade, F.col("volume")).otherwise(F.lit(0).cast("long")).alias("_volume"),
         key.alias("_key"),
         F.col("event_time").alias("_time"),
@@ -64,8 +73,9 @@ def bar_aggregates(ticks: DataFrame, interval: str = "1 second",
         F.when(F.col("yesterday_price").isNotNull(), key).alias("_yp_key"))
     return (per_tick
             .groupBy("window", "symbol")
-            .agg(F.sum("_traded").alias("_traded_value"),
-                 F.coalesce(F.sum("_size"), F.lit(0).cast("long")).alias("size_per_sec"),
+            .agg(traded_value(F.col("_is_trade") == 1).alias("_traded_value"),
+                 F.coalesce(F.sum(F.when(F.col("_is_trade") == 1, F.col("size"))),
+                            F.lit(0).cast("long")).alias("size_per_sec"),
                  F.max_by("_volume", "_key").alias("volume_till_now"),
                  F.max("_time").alias("last_data_time"),
                  F.sum("_is_trade").cast("long").alias("real_data_count"),
@@ -83,7 +93,7 @@ def finish_bars(agg: DataFrame, idle: str = "zero", digits: int | None = 2,
     size = F.col("size_per_sec")
     # 0 without traded size; unknown (NULL) when size was traded but no trade had a price.
     vwap = F.when(size == 0, F.lit(0.0)).otherwise(
-        F.col("_traded_value").cast("double") / size.cast("double"))
+        F.col("_traded_value") / size.cast("double"))
     change = percent_change(F.col("vwap_price_per_sec"), F.col("yesterday_price"), digits)
     if idle == "null":
         vwap = F.when(size != 0, vwap)

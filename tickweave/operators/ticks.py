@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.functions.columns import (
-    decode_json, digits_to_micros, local_date, micros_to_timestamp)
+    decode_json, digits_to_micros, local_date, micros_to_timestamp, unless_unquoted)
 
 
 def distinct_records(log: DataFrame, keys=("partition", "offset")) -> DataFrame:
@@ -27,11 +27,12 @@ def parse_tick_values(log: DataFrame) -> DataFrame:
     survives; text that is not a JSON object never stops the job.
     """
     return (decode_json(log, "value", schemas.TICK_JSON)
-            .withColumn("_micros", digits_to_micros(F.col("_j.time"))))
+            .withColumn("_micros", digits_to_micros(F.col("_j.time")))
+            .withColumn("_symbol", unless_unquoted("value", "symbol", F.col("_j.symbol"))))
 
 
 def _tick_condition() -> F.Column:
-    return (F.col("_is_object") & F.col("_j.symbol").isNotNull()
+    return (F.col("_is_object") & F.col("_symbol").isNotNull()
             & F.col("_micros").isNotNull())
 
 
@@ -45,7 +46,7 @@ def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None,
     return (parsed.where(_tick_condition())
             .select(
                 "partition", "offset", "ingest_time",
-                F.col("_j.symbol").alias("symbol"), F.col("_j.type").alias("type"),
+                F.col("_symbol").alias("symbol"), F.col("_j.type").alias("type"),
                 F.col("_j.exchange").alias("exchange"), F.col("_j.market").alias("market"),
                 F.col("_j.price").alias("price"), F.col("_j.size").alias("size"),
                 F.col("_j.bid").alias("bid"), F.col("_j.ask").alias("ask"),
@@ -61,7 +62,7 @@ def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None,
 def rejected_ticks(parsed: DataFrame) -> DataFrame:
     """Records that cannot become ticks, with the first reason that applies."""
     reason = (F.when(~F.col("_is_object"), F.lit("not_json"))
-              .when(F.col("_j.symbol").isNull(), F.lit("no_symbol"))
+              .when(F.col("_symbol").isNull(), F.lit("no_symbol"))
               .otherwise(F.lit("bad_time")))
     return (parsed.where(~_tick_condition())
             .select("partition", "offset", "ingest_time", reason.alias("reason"), "value"))
@@ -88,10 +89,3 @@ RECORD_KEYS = ("partition", "offset")
 def tick_rejects(log: DataFrame) -> DataFrame:
     """Distinct tick-log records that are not ticks, with a reason."""
     return distinct_records(rejected_ticks(parse_tick_values(log)))
-
-
-def split_ticks(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(ticks, rejects) from one decode; persist the input first when both are written."""
-    parsed = parse_tick_values(log)
-    return (distinct_records(staged_ticks(parsed)),
-            distinct_records(rejected_ticks(parsed)))

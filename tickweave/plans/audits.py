@@ -6,6 +6,8 @@ true, so a NULL operand never triggers a rule unless the rule says so explicitly
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +58,14 @@ def average_rules() -> dict[str, Column]:
                      F.col("filled_data_count"))
     cov, sma, total = F.col("count_of_vwap"), F.col("sma_value"), F.col("sum_of_vwap")
     length = F.unix_micros("end") - F.unix_micros("start")
+    exact = "decimal(26,8)"
     return {
         "counts": ((rdc + fdc) != wdc) | (cov > rdc),
         "window": (length != n.cast("long") * F.lit(MICROS)) | (wdc > n) | (wdc < 1),
-        "sma": ((cov > 0) & (F.abs(sma - total / cov) > 0.005))
+        # In decimals and without a division, so that a difference of exactly 0.005 passes.
+        "sma": ((cov > 0) & (F.abs(sma.cast(exact) * cov.cast("decimal(10,0)")
+                                   - total.cast(exact))
+                             > cov.cast("decimal(10,0)") * F.lit(Decimal("0.005"))))
         | ((cov == 0) & ((sma != 0) | (total != 0))),
     }
 

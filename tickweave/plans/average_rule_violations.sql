@@ -36,7 +36,7 @@ flags AS (
                  OR count_of_vwap > real_data_count, false) AS r_counts,
         coalesce(epoch_us("end") - epoch_us(start) <> CAST(n AS BIGINT) * 1000000
                  OR window_data_count > n OR window_data_count < 1, false) AS r_window,
-        coalesce((count_of_vwap > 0 AND abs(sma_value - sum_of_vwap / count_of_vwap) > 0.005)
+        coalesce((count_of_vwap > 0 AND abs(CAST(sma_value AS DECIMAL(20,8)) * count_of_vwap - CAST(sum_of_vwap AS DECIMAL(20,8))) > 0.005 * count_of_vwap)
                  OR (count_of_vwap = 0 AND (sma_value <> 0 OR sum_of_vwap <> 0)), false) AS r_sma
     FROM checks
 )

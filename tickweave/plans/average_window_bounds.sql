@@ -71,7 +71,7 @@ avg_lengths AS (
 averages_out AS (
     SELECT symbol, 'MA_data' AS type, CAST(n AS VARCHAR) || '_MA_data' AS "MA_type",
            make_timestamp(ws * 1000000) AS start, make_timestamp((ws + n) * 1000000) AS "end",
-           CASE WHEN count_of_vwap = 0 THEN 0.0 ELSE CAST(round(CAST(CAST(CAST(s AS DOUBLE) / count_of_vwap AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END AS sma_value,
+           CASE WHEN count_of_vwap = 0 THEN 0.0 ELSE CAST((CAST(replace(CAST(CAST(s AS DECIMAL(28,10)) AS VARCHAR), '.', '') AS HUGEINT) * 200 + count_of_vwap * 10000000000) // (count_of_vwap * 20000000000) AS DOUBLE) / 100 END AS sma_value,
            coalesce(CAST(s AS DOUBLE), 0.0) AS sum_of_vwap,
            CAST(count_of_vwap AS BIGINT) AS count_of_vwap,
            CAST(window_data_count AS BIGINT) AS window_data_count,

@@ -3,20 +3,22 @@
 All writes use dynamic partition overwrite, so a job that is re-run (or a micro-batch that is
 retried) replaces the partitions it produces instead of adding duplicate rows, and partitions
 it does not produce stay untouched. A merge reads only the partitions that incoming rows
-touch, and materialises the merged rows in the checkpoint folder before it overwrites them,
-because a Spark job must not read files it is replacing.
+touch, and materialises the merged rows beside the table before it overwrites them, because a
+Spark job must not read files it is replacing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.columns import local_date
 from tickweave.operators import versions
-from tickweave.session import checkpoint_path
 
 PARTITION_COLUMN = "trade_date"
+SPREAD_MICROS = 600 * 1_000_000
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -40,10 +42,12 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_CO
                      order_by=(), spread_by=("symbol",)) -> None:
     """Replace exactly the partitions present in ``df``; create the table when missing.
 
-    Rows are hash-spread by date and ``spread_by`` so that one date's files are written by
-    several tasks instead of one (a day holds every symbol's seconds).
+    Rows are hash-spread by date, ``spread_by`` and ten-minute span of their event time, so
+    neither a day nor its busiest symbol is written by one task.
     """
-    spread = [c for c in spread_by if c in df.columns]
+    spread = [F.col(c) for c in spread_by if c in df.columns]
+    spread += [F.floor(F.unix_micros(c) / F.lit(SPREAD_MICROS))
+               for c in ("start", "event_time") if c in df.columns][:1]
     out = df.repartition(partition_col, *spread)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
@@ -75,36 +79,70 @@ def merge_into_table(spark: SparkSession, path: str, incoming: DataFrame, key, c
                      partition_col: str = PARTITION_COLUMN) -> None:
     """Upsert decoded records into the date-partitioned table at ``path``.
 
-    Only the dates that incoming records touch are read and rewritten; the merged rows are
-    staged under the checkpoint folder first and the staging folder is removed afterwards.
+    Only the dates that incoming records touch are read and rewritten. The merged rows are
+    first written beside the table. If replacing the partitions then fails, that copy stays,
+    and the next merge takes its rows in, so that a retry ends with the full table.
     """
     incoming = incoming.withColumn(partition_col, local_date("start"))
+    # One value per trading date; as literals they prune the table's partitions.
+    dates = {row[0] for row in incoming.select(partition_col).distinct().collect()}
+    pending = unfinished_merges(spark, path)
+    stored = [read_table(spark, folder) for folder in pending]
+    dates |= {row[0] for rows in stored for row in rows.select(partition_col).distinct().collect()}
+    if not dates:
+        return
     if table_exists(spark, path):
-        dates = incoming.select(partition_col).distinct()
-        existing = read_table(spark, path).join(dates, partition_col, "left_semi")
+        stored.append(read_table(spark, path).where(F.col(partition_col).isin(list(dates))))
+    if stored:
+        existing = stored[0]
+        for rows in stored[1:]:
+            existing = existing.unionByName(rows)
+        merged = merge_latest(existing, incoming, key, columns)
     else:
-        existing = None
-    if existing is None:
         merged = versions.with_storage_columns(
             versions.keep_latest(incoming, key, columns), columns)
-    else:
-        merged = merge_latest(existing, incoming, key, columns)
-    staged = checkpoint_path(spark, "merge")
-    merged.write.mode("overwrite").parquet(staged)
-    try:
-        write_partitions(spark.read.parquet(staged), path, partition_col)
-    finally:
-        remove_own_folder(spark, staged)
+    staged = f"{path}{MERGE_SUFFIX}/{uuid.uuid4().hex}"
+    merged.write.parquet(staged)
+    write_partitions(spark.read.parquet(staged), path, partition_col)
+    for folder in pending:
+        mark_merged(spark, folder)
+    remove_own_folder(spark, staged)
+
+
+MERGE_SUFFIX = "_merging"
+MERGED_MARK = "_merged"
+
+
+def unfinished_merges(spark: SparkSession, path: str) -> list[str]:
+    """Complete copies of merged rows that never reached the table at ``path``."""
+    fs, folder = _fs_path(spark, f"{path}{MERGE_SUFFIX}")
+    if not fs.exists(folder):
+        return []
+    staged = [str(entry.getPath()) for entry in fs.listStatus(folder)]
+    return [copy for copy in staged if table_exists(spark, f"{copy}/_SUCCESS")
+            and not table_exists(spark, f"{copy}/{MERGED_MARK}")]
+
+
+def mark_merged(spark: SparkSession, folder: str) -> None:
+    """Note that a left-over copy has reached its table; the files themselves stay."""
+    fs, mark = _fs_path(spark, f"{folder}/{MERGED_MARK}")
+    fs.create(mark).close()
 
 
 def replace_dates(spark: SparkSession, rows: DataFrame, path: str, dates,
                   partition_col: str = PARTITION_COLUMN) -> None:
     """Backfill: overwrite the given dates' partitions with ``rows`` of those dates.
 
-    Other dates are untouched; running it twice leaves the same table as running it once.
+    A date without rows ends up empty. Other dates are untouched; running it twice leaves the
+    same table as running it once.
     """
     chosen = rows.where(F.col(partition_col).isin(list(dates)))
+    filled = {row[0] for row in chosen.select(partition_col).distinct().collect()}
     write_partitions(chosen, path, partition_col)
+    for date in set(dates) - filled:
+        if table_exists(spark, f"{path}/{partition_col}={date}"):
+            (chosen.drop(partition_col).limit(0).write.mode("overwrite")
+             .parquet(f"{path}/{partition_col}={date}"))
 
 
 def table_name_for(date_col: str = PARTITION_COLUMN, prefix: str = "sec_table_"):

@@ -296,7 +296,7 @@ def start_feed_ingest(feed_stream: DataFrame, watchlist: DataFrame, closes: Data
             _write_batch(batch, table_dir, batch_id)
             msgs = (messages.encode(batch, None, keep=("partition_no",))
                     .withColumnRenamed("partition_no", "partition"))
-            (msgs.repartition("partition").write.mode("overwrite").partitionBy("partition")
+            (msgs.repartition("partition", F.pmod(F.xxhash64("value"), F.lit(messages.SPREAD))).write.mode("overwrite").partitionBy("partition")
              .parquet(batch_folder(messages_dir, batch_id)))
         finally:
             batch.unpersist()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.batches import in_blocks, map_texts
+from tickweave.llm.saved import saved
 
 # Passages are windows of twice this many words, one from each multiple of it on.
 STRIDE = 16
@@ -30,6 +30,7 @@ LEAST_SEQUENCE, LEAST_ANSWER = 0.7, 0.6
 ANSWER_TERMS = 5
 EDGES = string.punctuation + "“”„«»…–—"
 OTHER, COMMON = -1, -2
+RESULT = "doc_id long, item_id long, cosine double, sequence_share double"
 
 
 def words_of(text: str) -> list[str]:
@@ -58,9 +59,9 @@ class TermCodes(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-def longest_common_subsequence(item: list[str], region: list[str]) -> int:
+def longest_common_subsequence(item: list, region: list) -> int:
     """Number of words that both sequences share in the same order (bit-parallel)."""
-    places: dict[str, int] = {}
+    places: dict = {}
     for place, word in enumerate(item):
         places[word] = places.get(word, 0) | 1 << place
     whole = (1 << len(item)) - 1
@@ -75,8 +76,8 @@ def longest_common_subsequence(item: list[str], region: list[str]) -> int:
 class LatentIndex:
     """Benchmark items in the latent space, and what it takes to place passages there."""
 
-    items: list[tuple[int, list[str], frozenset[str]]]
-    terms: dict[str, int]
+    items: list[tuple[int, list[int], frozenset[int]]]
+    codes: np.ndarray
     weight: np.ndarray
     basis: np.ndarray
     placed: np.ndarray
@@ -121,46 +122,66 @@ def passage_sums(codes: np.ndarray, block: np.ndarray, values: np.ndarray
     return present, passages
 
 
-def count_terms(documents: DataFrame, terms: dict[str, int]) -> tuple[np.ndarray, int]:
+def encode_texts(documents: DataFrame, terms: dict[str, int], id_column: str, text_column: str
+                 ) -> DataFrame:
+    """``id`` and ``codes`` of every document: the benchmark term of each word, or ``OTHER``.
+
+    Texts are split into words only here; all later passes read the written codes.
+    """
+    known = TermCodes(terms)
+
+    def work(ids: list, texts: list[str]) -> dict:
+        return {"id": ids, "codes": [known.of(text).tobytes() for text in texts]}
+
+    return saved(map_texts(documents, work, "id long, codes binary", id_column, text_column),
+                 "term-codes")
+
+
+def coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and codes of some documents at a time."""
+    for batch in in_blocks(batches, "codes"):
+        yield (batch.column("id").to_pylist(),
+               [np.frombuffer(codes, np.int32) for codes in batch.column("codes").to_pylist()])
+
+
+def count_terms(coded: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """Number of blocks of words with each term, and of all blocks."""
-    size = len(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = TermCodes(terms), np.zeros(size + 1, dtype=np.int64)
-        for batch in in_blocks(batches):
-            texts = [codes.of(text) for text in batch.column("text").to_pylist()]
-            found, block, _ = laid_out(texts)
-            known = found >= 0
-            seen = np.unique(block[known] * size + found[known])
-            counts[:size] += np.bincount(seen % size, minlength=size)
-            counts[size] += sum(-(-len(text) // STRIDE) for text in texts)
+        counts, free = np.zeros(size + 1, dtype=np.int64), np.full(STRIDE, OTHER, np.int32)
+        for _, texts in coded_blocks(batches):
+            blocks = np.concatenate([part for codes in texts for part in
+                                     (codes, free[:-len(codes) % STRIDE])]).reshape(-1, STRIDE)
+            blocks.sort(axis=1)
+            first = np.diff(blocks, axis=1, prepend=OTHER) != 0
+            counts[:size] += np.bincount(blocks[first], minlength=size)
+            counts[size] += len(blocks)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])],
                                          ["term", "passages"])
 
     counts = np.zeros(size + 1, dtype=np.int64)
-    for row in (documents.mapInArrow(run, "term long, passages long")
+    for row in (coded.mapInArrow(run, "term long, passages long")
                 .groupBy("term").agg(F.sum("passages").alias("passages")).collect()):
         counts[row.term] = row.passages
     return counts[:size], int(counts[size])
 
 
-def sketch_passages(documents: DataFrame, terms: dict[str, int], weighted: np.ndarray
-                    ) -> np.ndarray:
+def sketch_passages(coded: DataFrame, rare: np.ndarray, weighted: np.ndarray) -> np.ndarray:
     """Product of the transposed TF-IDF matrix of all passages, itself and a thin matrix.
 
-    ``weighted`` is the thin matrix with a row per term, times the term's weight. Every task
-    sums up its own passages; the sums meet in slices of terms, so no task holds more than
+    ``rare`` has the row of every code, negative for words that do not count. ``weighted`` is
+    the thin matrix with a row per term, times the term's weight. Every task sums up its own passages; the sums meet in slices of terms, so no task holds more than
     one slice of each other task.
     """
     size, width = weighted.shape
     rows = 256
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, total = TermCodes(terms), np.zeros((size, width), dtype=np.float32)
-        for batch in in_blocks(batches):
-            found, block, _ = laid_out([codes.of(text)
-                                        for text in batch.column("text").to_pylist()])
+        total = np.zeros((size, width), dtype=np.float32)
+        for _, texts in coded_blocks(batches):
+            found, block, _ = laid_out(texts)
+            found = rare[found]
             block, found = block[found >= 0], found[found >= 0]
             for start in range(0, len(found), 50_000):  # bounds the memory for the sums
                 part, near = found[start:start + 50_000], block[start:start + 50_000]
@@ -184,50 +205,52 @@ def sketch_passages(documents: DataFrame, terms: dict[str, int], weighted: np.nd
              pa.array([sums.tobytes() for sums in totals.values()], pa.binary())],
             ["slice", "sums"])
 
-    parts = (documents.mapInArrow(run, "slice long, sums binary").repartition("slice")
+    parts = (coded.mapInArrow(run, "slice long, sums binary").repartition("slice")
              .mapInArrow(add, "slice long, sums binary").collect())
     return np.concatenate([np.frombuffer(row.sums).reshape(-1, width)
                            for row in sorted(parts, key=lambda row: row.slice)])
 
 
-def build_index(documents: DataFrame, items: list[tuple[int, str]]) -> LatentIndex:
+def build_index(coded: DataFrame, items: list[tuple[int, list[int]]], counts: np.ndarray,
+                passages: int) -> LatentIndex:
     """Latent space of the corpus' passages together with the given benchmark items.
 
     The passages' TF-IDF matrix has a column for each term of the items. A randomised
     decomposition takes its leading directions in one pass over the corpus; the items are
-    rows of large weight, so that each of them is represented.
+    rows of large weight, so that each of them is represented. ``counts`` has the number of
+    blocks with each term of the benchmark, out of ``passages``.
     """
-    split = [(number, words_of(text)) for number, text in items]
-    terms = {word: code for code, word in enumerate(sorted({w for _, ws in split for w in ws}))}
-    counts, passages = count_terms(documents, terms)
-    weight = np.log((passages + 1) / (counts + 1)) + 1
-    weight[counts > COMMON_SHARE * max(passages, 50)] = 0
-    wanted = np.zeros((len(split), len(terms)))
-    for row, (_, words) in enumerate(split):
-        np.add.at(wanted[row], [terms[word] for word in words], 1)
+    terms = np.unique(np.concatenate([words for _, words in items]))
+    weight = np.log((passages + 1) / (counts[terms] + 1)) + 1
+    weight[counts[terms] > COMMON_SHARE * max(passages, 50)] = 0
+    wanted = np.zeros((len(items), len(terms)))
+    for row, (_, words) in enumerate(items):
+        np.add.at(wanted[row], np.searchsorted(terms, words), 1)
     wanted *= weight
     lengths = np.linalg.norm(wanted, axis=1, keepdims=True)
     wanted /= np.where(lengths > 0, lengths, 1)
+    # The last place is that of OTHER, which is -1.
+    codes = np.full(len(counts) + 1, OTHER, dtype=np.int32)
+    codes[terms] = np.where(weight > 0, np.arange(len(terms)), COMMON)
     rank = min(len(terms), len(items) + EXTRA_DIMENSIONS)
     thin = np.random.default_rng(11).normal(size=(len(terms), rank))
-    rare = {word: code for word, code in terms.items() if weight[code] > 0}
-    sums = sketch_passages(documents, rare, (thin * weight[:, None]).astype(np.float32))
+    sums = sketch_passages(coded, codes, (thin * weight[:, None]).astype(np.float32))
     sums = sums * weight[:, None]
     scale = ITEM_WEIGHT * max(np.linalg.norm(sums), 1.0)
     basis = np.linalg.svd(sums + scale * wanted.T @ (wanted @ thin), full_matrices=False)[0]
-    codes = {word: code if weight[code] > 0 else COMMON for word, code in terms.items()}
     told = [(number, words, frozenset(sorted(
-        {w for w in words if codes[w] >= 0}, key=lambda w: (-weight[terms[w]], w))
-        [:ANSWER_TERMS])) for number, words in split]
+        {word for word in words if codes[word] >= 0}, key=lambda word: (-weight[codes[word]], word))
+        [:ANSWER_TERMS])) for number, words in items]
     return LatentIndex(told, codes, weight, (basis * weight[:, None]).astype(np.float32),
                        (wanted @ basis).astype(np.float32),
                        float(np.mean(weight[weight > 0] ** 2)) if (weight > 0).any() else 1.0)
 
 
-def matches(texts: list[str], codes: TermCodes, index: LatentIndex
+def matches(texts: list[np.ndarray], index: LatentIndex
             ) -> dict[tuple[int, int], tuple[float, float]]:
     """By text and item: cosine of the best passage and share of the item's words in order."""
-    found, block, first = laid_out([codes.of(text) for text in texts])
+    found, block, first = laid_out(texts)
+    found = index.codes[found]
     known = found >= 0
     squares = np.where(known, index.weight[found] ** 2,
                        np.where(found == OTHER, index.other_weight, 0))
@@ -238,7 +261,6 @@ def matches(texts: list[str], codes: TermCodes, index: LatentIndex
     known &= near[block]
     block, found = block[known], found[known]
     held: dict[tuple[int, int], tuple[float, float]] = {}
-    words: dict[int, list[str]] = {}
     cuts = np.append(np.searchsorted(block, first[:-1]), len(block))
     start = 0
     while start < len(texts):  # some texts at a time, for bounded memory
@@ -249,11 +271,10 @@ def matches(texts: list[str], codes: TermCodes, index: LatentIndex
         cosine = latent @ index.placed.T / size[:, None]
         for passage, number in zip(*np.nonzero(cosine >= LEAST_COSINE)):
             text = int(np.searchsorted(first, present[passage], side="right")) - 1
-            if text not in words:
-                words = {text: words_of(texts[text])}
             item, wanted, answer = index.items[number]
             place = int(present[passage] - first[text]) * STRIDE
-            region = words[text][max(0, place - len(wanted)):place + 2 * STRIDE + len(wanted)]
+            region = texts[text][max(0, place - len(wanted)):
+                                 place + 2 * STRIDE + len(wanted)].tolist()
             if len(answer.intersection(region)) < LEAST_ANSWER * len(answer):
                 continue
             share = longest_common_subsequence(wanted, region) / len(wanted)
@@ -275,30 +296,32 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     for its answer. Documents and items that are NULL, empty or have no telling term never
     match. The benchmark must fit the driver; documents are only read by executors.
     """
-    texts = documents.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    items = sorted({(row[0], row[1]) for row in benchmark.select(
-        item_column, item_text_column).dropna().collect() if row[1].split()})
-    result = None
-    for group in range(max(1, math.ceil(len(items) / GROUP_ITEMS))):
-        part = items[group * GROUP_ITEMS:(group + 1) * GROUP_ITEMS]
-        found = _search(documents, build_index(texts, part) if part else None,
-                        id_column, text_column)
-        result = found if result is None else result.union(found)
+    items = [(number, words_of(text)) for number, text in sorted(
+        {(row[0], row[1]) for row in benchmark.select(item_column, item_text_column)
+         .dropna().collect() if row[1].split()})]
+    terms = {word: code for code, word in
+             enumerate(sorted({word for _, words in items for word in words}))}
+    coded = encode_texts(documents, terms, id_column, text_column)
+    counts, passages = count_terms(coded, len(terms))
+    told = [(number, [terms[word] for word in words]) for number, words in items]
+    result = coded.sparkSession.createDataFrame([], RESULT)
+    for start in range(0, len(told), GROUP_ITEMS):
+        index = build_index(coded, told[start:start + GROUP_ITEMS], counts, passages)
+        result = result.union(search(coded, index))
     return result
 
 
-def _search(documents: DataFrame, index: LatentIndex | None, id_column: str, text_column: str
-            ) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+def search(coded: DataFrame, index: LatentIndex) -> DataFrame:
+    """The items of one index that the documents hold."""
+    shared = coded.sparkSession.sparkContext.broadcast(index)
 
-    def work(ids: list, texts: list[str]) -> dict:
-        rows = []
-        if shared.value is not None:
-            codes = TermCodes(shared.value.terms)
-            rows = [(ids[text], item, *scores) for (text, item), scores in matches(
-                texts, codes, shared.value).items()]
-        names = ("doc_id", "item_id", "cosine", "sequence_share")
-        return {name: [row[k] for row in rows] for k, name in enumerate(names)}
-
-    return map_texts(documents, work, "doc_id long, item_id long, cosine double, "
-                                      "sequence_share double", id_column, text_column)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in coded_blocks(batches):
+            rows = [(ids[text], item, *scores)
+                    for (text, item), scores in matches(texts, shared.value).items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(
+                    (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+                ["doc_id", "item_id", "cosine", "sequence_share"])
+
+    return coded.mapInArrow(run, RESULT)

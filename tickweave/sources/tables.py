@@ -41,6 +41,10 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watchlist")
 
 
+def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "instruments")
+
+
 def prior_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous closes with repeated identical rows collapsed to one per (symbol, trade_date)."""
     pc = read_table(spark, data_dir, "prior_closes")

@@ -55,9 +55,14 @@ def tick_bar_stream(tick_stream: DataFrame, lateness: str = DEFAULT_LATENESS,
     return bar_ops.finish_bars(bar_ops.bar_aggregates(ticks), keep_window=keep_window)
 
 
-def tick_reject_stream(tick_stream: DataFrame) -> DataFrame:
-    """Undecodable tick-topic records with a reason (stateless)."""
-    return tick_ops.rejected_ticks(tick_ops.parse_tick_values(tick_stream))
+def tick_reject_stream(tick_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Undecodable tick-topic records with a reason, copies of a record dropped.
+
+    They may have no event time, so the broker's append time bounds the state.
+    """
+    return (tick_ops.rejected_ticks(tick_ops.parse_tick_values(tick_stream))
+            .withWatermark("ingest_time", lateness)
+            .dropDuplicatesWithinWatermark(RECORD_KEYS))
 
 
 def chained_average_stream(tick_stream: DataFrame, lateness: str = DEFAULT_LATENESS,
@@ -212,12 +217,24 @@ def start_store_tables(bar_stream: DataFrame, average_stream: DataFrame, bar_tab
 
 
 def start_merged_feed(bar_stream: DataFrame, average_stream: DataFrame, out_dir: str,
-                      checkpoint_dir: str, trigger: dict | None = None):
-    """Forward every bar and average record once, tagged, as one feed (exactly-once file
-    sink; with a broker, write the same rows keyed by ``key``)."""
+                      checkpoint_dir: str, trigger: dict | None = None, message_writer=None):
+    """Forward every bar and average record once, as a tagged table and as one message stream
+    keyed by symbol; ``message_writer`` as in ``start_tick_bars``."""
     trigger = trigger or {"processingTime": "1 second"}
+    table_dir = os.path.join(out_dir, "feed")
+    message_writer = message_writer or _file_writer(os.path.join(out_dir, "messages"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _write_batch(batch, table_dir, batch_id)
+            message_writer(batch.select(F.coalesce("symbol", "key").alias("key"), "value"),
+                           batch_id)
+        finally:
+            batch.unpersist()
+
     return _start(tag_feed(bar_stream, average_stream), "merged_feed", checkpoint_dir, trigger,
-                  path=out_dir)
+                  sink=sink)
 
 
 def start_bars_with_averages(bar_stream: DataFrame, average_stream: DataFrame, work_dir: str,

@@ -87,6 +87,7 @@ class NoticeIndex:
     bands: dict[int, list[tuple[np.ndarray, np.ndarray]]]
 
 
+@functools.cache
 def band_hashes() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(5)
     return (random.integers(0, 1 << 32, BANDS, dtype=np.uint64) | np.uint64(1),
@@ -121,25 +122,40 @@ def notice_index() -> NoticeIndex:
     return NoticeIndex(tuple(names), tuple(shingles), bands)
 
 
-def find_notices(shingles: np.ndarray, index: NoticeIndex) -> list[tuple[int, int, int, float]]:
-    """``(notice, first shingle, end, containment)`` of every verified place in a text."""
-    places: dict[tuple[int, int], None] = {}
+def candidate_places(texts: list[np.ndarray], index: NoticeIndex
+                     ) -> dict[int, set[tuple[int, int]]]:
+    """By text: ``(notice, first shingle)`` of the windows that share a band with a notice.
+
+    The texts lie behind each other, with room for the longest window after each of them.
+    """
+    lengths = np.array([len(shingles) for shingles in texts])
+    gap = np.zeros(max(index.bands), np.uint64)
+    joined = np.concatenate([part for shingles in texts for part in (shingles, gap)])
+    firsts = np.cumsum(lengths + len(gap)) - lengths - len(gap)
+    free = np.arange(len(joined)) >= np.repeat(firsts + lengths, lengths + len(gap))
+    places: dict[int, set[tuple[int, int]]] = {}
     for band in range(BANDS):
-        lowest, length = mixed(shingles, band), 1
+        lowest, length = mixed(joined, band), 1
+        lowest[free] = 0xFFFFFFFF
         for wanted in sorted(index.bands):
             while length < wanted:  # the minimum over twice as many shingles
-                ahead = np.append(lowest[length:], np.full(min(length, len(lowest)),
-                                                           0xFFFFFFFF, np.uint32))
-                lowest = np.minimum(lowest, ahead)
+                lowest[:-length] = np.minimum(lowest[:-length], lowest[length:])
                 length *= 2
             values, members = index.bands[wanted][band]
             near = np.minimum(np.searchsorted(values, lowest), len(values) - 1)
-            for start in np.flatnonzero(values[near] == lowest).tolist():
-                value = lowest[start]
+            for start in np.flatnonzero((values[near] == lowest) & ~free).tolist():
+                text = int(np.searchsorted(firsts, start, side="right")) - 1
                 for k in range(int(near[start]), len(values)):
-                    if values[k] != value:
+                    if values[k] != lowest[start]:
                         break
-                    places[int(members[k]), start] = None
+                    places.setdefault(text, set()).add((int(members[k]),
+                                                        start - int(firsts[text])))
+    return places
+
+
+def find_notices(shingles: np.ndarray, places: set[tuple[int, int]], index: NoticeIndex
+                 ) -> list[tuple[int, int, int, float]]:
+    """``(notice, first shingle, end, containment)`` of every verified place in a text."""
     found: dict[tuple[int, int], tuple[int, int, int, float]] = {}
     for notice, start in sorted(places):
         own = index.shingles[notice]
@@ -167,8 +183,10 @@ def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def work(ids: list, texts: list[str]) -> dict:
         index, hashes, rows = notice_index(), WordHashes(), []
-        for owner, text in zip(ids, texts):
-            places = find_notices(hashes.shingles(text), index)
+        shingles = [hashes.shingles(text) for text in texts]
+        for number, near in sorted(candidate_places(shingles, index).items()):
+            owner, text = ids[number], texts[number]
+            places = find_notices(shingles[number], near, index)
             if places:
                 words = [match.span() for match in re.finditer(r"\S+", text)]
                 rows += [(owner, index.names[notice], words[first][0],

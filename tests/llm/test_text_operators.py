@@ -127,6 +127,19 @@ def test_benchmark_items_are_found_word_for_word_and_changed(spark):
                                               benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_however_often_they_were_copied(spark):
+    random = np.random.default_rng(7)
+    item = " ".join(f"q{k}" for k in range(20))
+    benchmark = spark.createDataFrame([(5, item), (6, " ".join(f"v{k}" for k in range(900)))],
+                                      "item_id long, text string")
+    for copies, others in ((2, 1), (40, 60)):
+        texts = [" ".join([*(f"v{k}" for k in random.integers(0, 20_000, 50)),
+                           *[item] * (number < copies)]) for number in range(copies + others)]
+        found = decontamination.find_contamination(documents(spark, texts), benchmark).collect()
+        assert sorted((row.doc_id, row.item_id) for row in found) == [
+            (number, 5) for number in range(copies)]
+
+
 def test_licence_notices(spark):
     texts = ODD_TEXTS + ["We say: Released under the MIT License. Bye",
                          "This work is licensed under the GNU General Public License, version 3."]

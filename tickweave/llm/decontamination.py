@@ -16,20 +16,16 @@ from tickweave.llm.saved import saved
 
 # Passages are windows of twice this many words, one from each multiple of it on.
 STRIDE = 16
-# Terms in a larger share of all passages say little and are left out.
-COMMON_SHARE = 0.02
 # Items that share one decomposition; a larger benchmark is searched in several groups.
 GROUP_ITEMS = 256
 EXTRA_DIMENSIONS = 64
 ITEM_WEIGHT = 1_000.0
 LEAST_COSINE = 0.3
-# A passage with fewer telling words than this is no candidate.
-LEAST_TERMS = 2
 # Shares of an item's words, in order, and of its rarest terms that a document must hold.
 LEAST_SEQUENCE, LEAST_ANSWER = 0.7, 0.6
 ANSWER_TERMS = 5
 EDGES = string.punctuation + "“”„«»…–—"
-OTHER, COMMON = -1, -2
+OTHER = -1
 RESULT = "doc_id long, item_id long, cosine double, sequence_share double"
 
 
@@ -74,18 +70,25 @@ def longest_common_subsequence(item: list, region: list) -> int:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """Benchmark items in the latent space, and what it takes to place passages there."""
+    """Benchmark items in the latent space, and what it takes to compare passages with them.
+
+    ``codes`` has the row of every benchmark term; words outside the benchmark have the last
+    row. ``nearness`` is what a term adds to a passage's product with each item, and
+    ``squares`` what it adds to the passage's squared length. The items that have a term among
+    their rarest are ``holders[first[row]:first[row + 1]]``.
+    """
 
     items: list[tuple[int, list[int], frozenset[int]]]
     codes: np.ndarray
-    weight: np.ndarray
-    basis: np.ndarray
-    placed: np.ndarray
-    other_weight: float
+    nearness: np.ndarray
+    squares: np.ndarray
+    own_terms: list[np.ndarray]
+    first: np.ndarray
+    holders: np.ndarray
 
 
-def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of many texts behind each other, the block of every word, and the first blocks.
+def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of many texts behind each other, and the block of every word.
 
     A passage is a block of ``STRIDE`` words and the next one. A block is left free behind
     each text, so that no passage reaches into another text.
@@ -94,7 +97,7 @@ def laid_out(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     first = np.concatenate([[0], np.cumsum(lengths // STRIDE + 2)])
     within = np.concatenate([np.arange(length) for length in lengths]) if len(texts) else lengths
     block = within // STRIDE + np.repeat(first[:-1], lengths)
-    return np.concatenate([*texts, np.zeros(0, np.int32)]), block.astype(np.int64), first
+    return np.concatenate([*texts, np.zeros(0, np.int32)]), block.astype(np.int64)
 
 
 def grouped_sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -167,10 +170,10 @@ def count_terms(coded: DataFrame, size: int) -> tuple[np.ndarray, int]:
     return counts[:size], int(counts[size])
 
 
-def sketch_passages(coded: DataFrame, rare: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+def sketch_passages(coded: DataFrame, known: np.ndarray, weighted: np.ndarray) -> np.ndarray:
     """Product of the transposed TF-IDF matrix of all passages, itself and a thin matrix.
 
-    ``rare`` has the row of every code, negative for words that do not count. ``weighted`` is
+    ``known`` has the row of every code, negative for words that do not count. ``weighted`` is
     the thin matrix with a row per term, times the term's weight. Every task sums up its own passages; the sums meet in slices of terms, so no task holds more than
     one slice of each other task.
     """
@@ -180,8 +183,8 @@ def sketch_passages(coded: DataFrame, rare: np.ndarray, weighted: np.ndarray) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, width), dtype=np.float32)
         for _, texts in coded_blocks(batches):
-            found, block, _ = laid_out(texts)
-            found = rare[found]
+            found, block = laid_out(texts)
+            found = known[found]
             block, found = block[found >= 0], found[found >= 0]
             for start in range(0, len(found), 50_000):  # bounds the memory for the sums
                 part, near = found[start:start + 50_000], block[start:start + 50_000]
@@ -218,61 +221,87 @@ def build_index(coded: DataFrame, items: list[tuple[int, list[int]]], counts: np
     The passages' TF-IDF matrix has a column for each term of the items. A randomised
     decomposition takes its leading directions in one pass over the corpus; the items are
     rows of large weight, so that each of them is represented. ``counts`` has the number of
-    blocks with each term of the benchmark, out of ``passages``.
+    blocks with each term of the benchmark, out of ``passages``. Every term keeps a positive
+    weight, so that an item is found however often it was copied.
     """
     terms = np.unique(np.concatenate([words for _, words in items]))
     weight = np.log((passages + 1) / (counts[terms] + 1)) + 1
-    weight[counts[terms] > COMMON_SHARE * max(passages, 50)] = 0
     wanted = np.zeros((len(items), len(terms)))
     for row, (_, words) in enumerate(items):
         np.add.at(wanted[row], np.searchsorted(terms, words), 1)
     wanted *= weight
-    lengths = np.linalg.norm(wanted, axis=1, keepdims=True)
-    wanted /= np.where(lengths > 0, lengths, 1)
+    wanted /= np.linalg.norm(wanted, axis=1, keepdims=True)
     # The last place is that of OTHER, which is -1.
     codes = np.full(len(counts) + 1, OTHER, dtype=np.int32)
-    codes[terms] = np.where(weight > 0, np.arange(len(terms)), COMMON)
+    codes[terms] = np.arange(len(terms))
     rank = min(len(terms), len(items) + EXTRA_DIMENSIONS)
     thin = np.random.default_rng(11).normal(size=(len(terms), rank))
     sums = sketch_passages(coded, codes, (thin * weight[:, None]).astype(np.float32))
     sums = sums * weight[:, None]
     scale = ITEM_WEIGHT * max(np.linalg.norm(sums), 1.0)
     basis = np.linalg.svd(sums + scale * wanted.T @ (wanted @ thin), full_matrices=False)[0]
-    told = [(number, words, frozenset(sorted(
-        {word for word in words if codes[word] >= 0}, key=lambda word: (-weight[codes[word]], word))
-        [:ANSWER_TERMS])) for number, words in items]
-    return LatentIndex(told, codes, weight, (basis * weight[:, None]).astype(np.float32),
-                       (wanted @ basis).astype(np.float32),
-                       float(np.mean(weight[weight > 0] ** 2)) if (weight > 0).any() else 1.0)
+    told, own_terms = [], []
+    for number, words in items:
+        own = sorted(set(words), key=lambda word: (-weight[codes[word]], word))
+        told.append((number, words, frozenset(own[:ANSWER_TERMS])))
+        own_terms.append(codes[np.array(own)])
+    rarest = sorted((int(codes[word]), row) for row, (_, _, answer) in enumerate(told)
+                    for word in answer)
+    return LatentIndex(told, codes,
+                       ((basis * weight[:, None]) @ (wanted @ basis).T).astype(np.float32),
+                       np.append(weight ** 2, np.mean(weight ** 2)), own_terms,
+                       np.searchsorted([row for row, _ in rarest], np.arange(len(terms) + 1)),
+                       np.array([item for _, item in rarest]))
+
+
+def likely_items(found: np.ndarray, owner: np.ndarray, index: LatentIndex
+                 ) -> list[tuple[int, int]]:
+    """``(text, item)`` wherever a text holds enough of the item's rarest terms.
+
+    ``found`` has the rows of all words and ``owner`` the text of each.
+    """
+    uses = np.append(np.diff(index.first), 0)
+    telling = uses[found] > 0
+    text, term = np.divmod(np.unique(owner[telling] * len(uses) + found[telling]), len(uses))
+    uses = uses[term]
+    place = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses)
+    item = index.holders[np.repeat(index.first[term], uses) + place]
+    pairs, held = np.unique(np.repeat(text, uses) * len(index.items) + item, return_counts=True)
+    text, item = np.divmod(pairs, len(index.items))
+    sizes = np.array([len(answer) for _, _, answer in index.items])
+    enough = held >= LEAST_ANSWER * sizes[item]
+    return list(zip(text[enough].tolist(), item[enough].tolist()))
+
+
+def passage_cosines(found: np.ndarray, number: int, index: LatentIndex) -> np.ndarray:
+    """Cosine of an item and each passage of a text, by the passage's first block.
+
+    Copies of an item lower the weight of its words. Other words therefore count at most as
+    much as the item's own do on average; else the text around a copy would hide it.
+    """
+    own = index.own_terms[number]
+    squares = index.squares[found]
+    squares = np.where(np.isin(found, own), squares,
+                       np.minimum(squares, index.squares[own].mean()))
+    block = np.arange(len(found)) // STRIDE
+    size = int(block[-1]) + 2
+    product = np.bincount(block, np.where(found >= 0, index.nearness[found, number], 0), size)
+    length = np.bincount(block, squares, size)
+    return (product[:-1] + product[1:]) / np.sqrt(length[:-1] + length[1:])
 
 
 def matches(texts: list[np.ndarray], index: LatentIndex
             ) -> dict[tuple[int, int], tuple[float, float]]:
     """By text and item: cosine of the best passage and share of the item's words in order."""
-    found, block, first = laid_out(texts)
-    found = index.codes[found]
-    known = found >= 0
-    squares = np.where(known, index.weight[found] ** 2,
-                       np.where(found == OTHER, index.other_weight, 0))
-    lengths = np.bincount(block, squares, minlength=int(first[-1]) + 1)
-    counts = np.bincount(block[known], minlength=int(first[-1]) + 1)
-    telling = counts[:-1] + counts[1:] >= LEAST_TERMS
-    near = np.append(telling, False) | np.append(False, telling)
-    known &= near[block]
-    block, found = block[known], found[known]
+    ends = np.cumsum([len(codes) for codes in texts])
+    found = index.codes[np.concatenate([*texts, np.zeros(0, np.int32)])]
+    owner = np.repeat(np.arange(len(texts)), [len(codes) for codes in texts])
     held: dict[tuple[int, int], tuple[float, float]] = {}
-    cuts = np.append(np.searchsorted(block, first[:-1]), len(block))
-    start = 0
-    while start < len(texts):  # some texts at a time, for bounded memory
-        end = max(start + 1, int(np.searchsorted(cuts, cuts[start] + 50_000, side="right")) - 1)
-        part = slice(cuts[start], cuts[end])
-        present, latent = passage_sums(found[part], block[part], index.basis)
-        size = np.sqrt(lengths[present] + lengths[present + 1])
-        cosine = latent @ index.placed.T / size[:, None]
-        for passage, number in zip(*np.nonzero(cosine >= LEAST_COSINE)):
-            text = int(np.searchsorted(first, present[passage], side="right")) - 1
-            item, wanted, answer = index.items[number]
-            place = int(present[passage] - first[text]) * STRIDE
+    for text, number in likely_items(found, owner, index):
+        item, wanted, answer = index.items[number]
+        cosine = passage_cosines(found[ends[text] - len(texts[text]):ends[text]], number, index)
+        for passage in np.flatnonzero(cosine >= LEAST_COSINE).tolist():
+            place = passage * STRIDE
             region = texts[text][max(0, place - len(wanted)):
                                  place + 2 * STRIDE + len(wanted)].tolist()
             if len(answer.intersection(region)) < LEAST_ANSWER * len(answer):
@@ -280,9 +309,7 @@ def matches(texts: list[np.ndarray], index: LatentIndex
             share = longest_common_subsequence(wanted, region) / len(wanted)
             if share >= LEAST_SEQUENCE:
                 best = held.get((text, item), (0.0, 0.0))
-                held[text, item] = (max(best[0], float(cosine[passage, number])),
-                                    max(best[1], share))
-        start = end
+                held[text, item] = max(best[0], float(cosine[passage])), max(best[1], share)
     return held
 
 
@@ -293,8 +320,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
 
     Passages near an item in the latent space are candidates. A candidate counts when the
     document holds enough of the item's words in order, and of its rarest terms, which stand
-    for its answer. Documents and items that are NULL, empty or have no telling term never
-    match. The benchmark must fit the driver; documents are only read by executors.
+    for its answer. Documents and items that are NULL or empty never match. The benchmark must
+    fit the driver; documents are only read by executors.
     """
     items = [(number, words_of(text)) for number, text in sorted(
         {(row[0], row[1]) for row in benchmark.select(item_column, item_text_column)

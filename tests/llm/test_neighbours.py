@@ -22,3 +22,17 @@ def test_neighbours_with_odd_vectors(spark):
         assert own == [(rank, int(k)) for rank, k in enumerate(order, start=1)]
     assert len(found) == 30
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_among_near_copies(spark):
+    random = np.random.default_rng(8)
+    centre = random.normal(size=32)
+    vectors = centre / np.linalg.norm(centre) + random.normal(size=(600, 32)) * 1e-3
+    vectors[300:] = vectors[0] + random.normal(size=(300, 32)) * 1e-9
+    table = spark.createDataFrame([(k, vector.tolist()) for k, vector in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("id") % 100 == 0).collect()
+    for query in range(0, 600, 100):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        order = [k for k in np.lexsort((np.arange(600), distance)) if k != query][:10]
+        assert [row.vec_id for row in sorted(found) if row.query_id == query] == order

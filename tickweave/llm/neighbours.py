@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickweave.llm.hilbert import hilbert_positions
 from tickweave.llm.saved import saved
@@ -95,6 +96,10 @@ def nearest_neighbours(table: DataFrame, queries: F.Column, nearest: int = 10,
     candidates = (rows.withColumn("copy", F.row_number().over(order))
                   .filter(F.col("copy") <= nearest + 1).select("id", "vector"))
 
+    # Single-precision vectors travel as such, which loses nothing.
+    given = table.schema[vector_column].dataType
+    kind = np.float32 if given == T.ArrayType(T.FloatType(), given.containsNull) else np.float64
+
     def place(reaching: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -102,62 +107,76 @@ def nearest_neighbours(table: DataFrame, queries: F.Column, nearest: int = 10,
                     continue
                 ids = batch.column(0).to_numpy()
                 vectors = np.array(batch.column(1).to_pylist())
-                scale = np.abs(vectors).max(axis=1)
-                codes = np.rint(vectors * (127 / scale)[:, None]).astype(np.int8)
-                packed = pa.array([code.tobytes() for code in codes], pa.binary())
+                packed = pa.array([vector.tobytes() for vector in vectors.astype(kind)],
+                                  pa.binary())
                 for number, curve in enumerate(fitted):
                     window = np.searchsorted(curve.ends, curve.positions(vectors), side="left")
                     for step in range(-reaching, reaching + 1):
                         inside = np.flatnonzero((window + step >= 0) & (window + step < windows))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(window[inside] + step + number * windows),
-                             pa.array(ids[inside]), pa.array(scale[inside] / 127),
-                             packed.take(pa.array(inside))], ["window", "id", "scale", "code"])
+                             pa.array(ids[inside]), packed.take(pa.array(inside))],
+                            ["window", "id", "vector"])
         return run
 
-    placed = "window long, id long, scale double, code binary"
+    placed = "window long, id long, vector binary"
     asked = rows.filter(queries).mapInArrow(place(span), placed)
     offered = candidates.mapInArrow(place(0), placed)
-    kept = 2 * nearest + 10
 
     def search(asking: pd.DataFrame, offering: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(offering):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "about": []})
-        there, here = unpacked(offering), unpacked(asking)
-        ids, query_ids = offering["id"].to_numpy(), asking["id"].to_numpy()
-        lengths = (there ** 2).sum(axis=1)
-        found = []
-        for start in range(0, len(here), 256):
-            part = here[start:start + 256]
-            about = lengths - 2 * part @ there.T + (part ** 2).sum(axis=1)[:, None]
-            about[query_ids[start:start + 256, None] == ids] = np.inf
-            best = (np.argpartition(about, kept, axis=1)[:, :kept] if len(ids) > kept
-                    else np.broadcast_to(np.arange(len(ids)), about.shape))
-            found.append(pd.DataFrame({
-                "query_id": np.repeat(query_ids[start:start + 256], best.shape[1]),
-                "vec_id": ids[best].ravel(),
-                "about": np.take_along_axis(about, best, axis=1).ravel()}))
-        result = pd.concat(found)
-        return result[np.isfinite(result["about"])]
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        offering = offering.sort_values("id")
+        return nearest_in_window(asking["id"].to_numpy(), unpacked(asking["vector"], kind),
+                                 offering["id"].to_numpy(), unpacked(offering["vector"], kind),
+                                 nearest)
 
     merged = (asked.groupBy("window").cogroup(offered.groupBy("window"))
-              .applyInPandas(search, "query_id long, vec_id long, about double")
-              .groupBy("query_id", "vec_id").agg(F.min("about").alias("about")))
-    near = Window.partitionBy("query_id").orderBy("about", "vec_id")
-    short = (merged.withColumn("place", F.row_number().over(near))
-             .filter(F.col("place") <= kept).select("query_id", "vec_id"))
-    distance = F.sqrt(F.aggregate(
-        F.zip_with("vector", "asked", lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-        lambda total, part: total + part))
-    exact = (short.join(rows.select(F.col("id").alias("query_id"), F.col("vector").alias("asked")),
-                        "query_id")
-             .join(rows.select(F.col("id").alias("vec_id"), "vector"), "vec_id")
-             .select("query_id", "vec_id", distance.alias("score")))
+              .applyInPandas(search, "query_id long, vec_id long, score double")
+              .groupBy("query_id", "vec_id").agg(F.min("score").alias("score")))
     ranks = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (exact.withColumn("rank", F.row_number().over(ranks))
+    return (merged.withColumn("rank", F.row_number().over(ranks))
             .filter(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score"))
 
 
-def unpacked(rows: pd.DataFrame) -> np.ndarray:
-    codes = np.frombuffer(b"".join(rows["code"]), np.int8).reshape(len(rows), -1)
-    return codes.astype(np.float32) * rows["scale"].to_numpy(np.float32)[:, None]
+def unpacked(vectors: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), kind).reshape(len(vectors), -1)
+
+
+def nearest_in_window(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
+                      vectors: np.ndarray, nearest: int) -> pd.DataFrame:
+    """The ``nearest`` vectors of every query by exact distance; ``ids`` ascend.
+
+    Products in single precision give a lower and an upper bound of each distance. Every
+    vector whose lower bound does not rule it out is compared in double precision, however
+    many there are.
+    """
+    scale = max(np.abs(queries).max(), np.abs(vectors).max())
+    here, there = ((part / scale).astype(np.float32) for part in (queries, vectors))
+    # Rounding moves a squared distance by less than this share of both squared lengths.
+    error = np.float32(4 * (vectors.shape[1] + 8) * np.finfo(np.float32).eps)
+    lengths, own = (there ** 2).sum(axis=1), (here ** 2).sum(axis=1)
+    found = []
+    for start in range(0, len(here), 256):
+        part = slice(start, start + 256)
+        least = here[part] @ there.T
+        least *= -2
+        least += lengths * (1 - error)
+        least += (own[part] * (1 - error))[:, None]
+        least[query_ids[part, None] == ids] = np.inf
+        if len(ids) > nearest:
+            best = np.argpartition(least, nearest - 1, axis=1)[:, :nearest]
+            most = (np.take_along_axis(least, best, axis=1)
+                    + 2 * error * (lengths[best] + own[part, None])).max(axis=1)
+        else:
+            most = np.full(len(least), np.finfo(np.float32).max)
+        # The smallest numbers lose their digits in single precision.
+        possible = (least <= most[:, None] + np.float32(1e-30)) & np.isfinite(least)
+        for row, near in enumerate(possible, start=start):
+            near = np.flatnonzero(near)
+            apart = vectors[near].astype(np.float64) - queries[row]
+            distance = np.sqrt((apart * apart).sum(axis=1))
+            first = np.argsort(distance, kind="stable")[:nearest]
+            found.append((np.full(len(first), query_ids[row]), ids[near[first]], distance[first]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"),
+                                 map(np.concatenate, zip(*found)))))

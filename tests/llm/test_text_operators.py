@@ -175,6 +175,13 @@ def test_language_evidence(spark):
     assert kept.columns == frame.columns and kept.filter("text = ''").count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "the house and the garden of the king", "en") for k in range(2_000)]
+    rows += [(5_000 + k, "talo ja kuninkaan puutarha", "fi") for k in range(2)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert languages.learn_letters(frame, sample=50).languages == ("en", "fi", "und")
+
+
 def test_digest_of_no_span_is_that_of_an_empty_text(spark):
     row = secrets.scan_secrets(documents(spark, [""])).select(
         secrets.base_span_digest("spans", ("hex",)).alias("digest")).first()

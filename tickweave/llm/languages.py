@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.saved import saved
 
-# Texts of known language that the letter model is fitted on, chosen by a hash of their ids.
-SAMPLE = 8_000
+# The letter model is fitted on about this many texts of each language, chosen by a hash of
+# their ids; on all of them where a language has fewer.
+SAMPLE = 2_000
 BUCKETS = 1 << 15
 # A long text counts as this many independent letter groups, so that it never drowns the rest.
 TEXT_WEIGHT = 60
@@ -51,11 +52,14 @@ def letter_groups(text: str) -> np.ndarray:
 
 def learn_letters(documents: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id",
                   text_column: str = "text", language_column: str = "lang") -> LetterModel:
-    """Fit the letter model on at most ``sample`` texts whose language is given."""
+    """Fit the letter model on about ``sample`` texts of every language that is given.
+
+    However rare a language is among the documents, the model knows it.
+    """
     known = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                             F.lower(F.trim(language_column)).alias("language")).dropna()
-    ids = (known.select("id", "language").filter("language != ''")
-           .orderBy(F.xxhash64("id"), "id").limit(sample).select("id").distinct())
+                             F.lower(F.trim(language_column)).alias("language")).dropna().filter("language != ''")
+    sizes = known.groupBy("language").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
 
     def count(batches):
         import pandas as pd
@@ -66,7 +70,8 @@ def learn_letters(documents: DataFrame, sample: int = SAMPLE, id_column: str = "
                 used = np.flatnonzero(total)
                 yield pd.DataFrame({"language": language, "bucket": used, "uses": total[used]})
 
-    rows = (known.join(F.broadcast(ids), "id").select("language", "text")
+    rows = (known.join(F.broadcast(sizes), "language")
+            .filter(place * F.col("size") < sample).select("language", "text")
             .mapInPandas(count, "language string, bucket long, uses long")
             .groupBy("language", "bucket").agg(F.sum("uses").alias("uses")).collect())
     languages = sorted({row.language for row in rows})

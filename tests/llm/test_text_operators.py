@@ -148,6 +148,22 @@ def test_licence_notices(spark):
         ("GPL-3.0", texts[-1]), ("MIT", "Released under the MIT License.")]
 
 
+def test_short_and_related_licence_notices(spark):
+    affero = ("under the terms of the GNU Affero General Public License as published by the Free "
+              "Software Foundation, either version 3 of the License, or (at your option) any "
+              "later version")
+    notices = {"All rights reserved.": "All-rights-reserved", "CC0 1.0 Universal": "CC0-1.0",
+               "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", affero: "AGPL-3.0",
+               affero.replace("Affero", "Lesser"): "LGPL-3.0"}
+    texts = [f"Some words before it. {notice} And after" for notice in notices]
+    texts += ["All rights reserved.", "they have all rights", "reserved. all"]
+    found = licences.scan_licences(documents(spark, texts)).collect()
+    assert sorted((row.doc_id, row.licence, texts[row.doc_id][row.start:row.end])
+                  for row in found) == [
+        *((k, name, notice) for k, (notice, name) in enumerate(notices.items())),
+        (5, "All-rights-reserved", "All rights reserved.")]
+
+
 def test_toxicity_learns_and_undoes_disguises(spark):
     random = np.random.default_rng(5)
     texts = [" ".join(f"n{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in random.integers(0, 600, 60))

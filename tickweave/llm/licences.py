@@ -33,6 +33,18 @@ NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
                    "you may not use this file except in compliance with the License. You may "
                    "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    "AGPL-3.0": ("This work is licensed under the GNU Affero General Public License, version 3.",
+                 "under the terms of the GNU Affero General Public License as published by the "
+                 "Free Software Foundation, either version 3 of the License, or (at your option) "
+                 "any later version"),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "under the terms of the GNU Lesser General Public License as published by the "
+                 "Free Software Foundation, either version 3 of the License, or (at your option) "
+                 "any later version"),
+    "LGPL-2.1": ("This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "under the terms of the GNU Lesser General Public License as published by the "
+                 "Free Software Foundation; either version 2.1 of the License, or (at your "
+                 "option) any later version"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
                 "either version 3 of the License, or (at your option) any later version"),
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
@@ -40,6 +52,12 @@ NOTICES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                      "International License"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
+                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+                     "International License"),
+    "CC0-1.0": ("Licensed under CC0 1.0.", "CC0 1.0 Universal",
+                "To the extent possible under law, the author has waived all copyright and "
+                "related or neighboring rights to this work"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",
                   "licensed under a Creative Commons Attribution 4.0 International License"),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, "
@@ -48,6 +66,7 @@ NOTICES = {
             "with or without fee is hereby granted",),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0.",),
+    "All-rights-reserved": ("All rights reserved.",),
 }
 
 
@@ -64,27 +83,32 @@ class WordHashes(dict):
         self[word] = value = word_hash(word)
         return value
 
-    def shingles(self, text: str) -> np.ndarray:
-        """Hashes of all runs of five words; of the whole text if it is shorter."""
+    def of(self, text: str) -> np.ndarray:
         words = text.split()
         if len(self) > self.KEPT_WORDS:
             self.clear()
-        hashes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        size = min(SHINGLE_WORDS, len(words))
-        total = np.zeros(max(len(words) - size + 1, 0) if size else 0, dtype=np.uint64)
-        for place in range(size):
-            total = (total * np.uint64(0x9E3779B97F4A7C15)
-                     + hashes[place:place + len(total)])
-        return (total ^ total >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def shingles_of(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, given the hash of every word."""
+    total = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
+    for place in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[place:place + len(total)]
+    return (total ^ total >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
 
 
 @dataclass(frozen=True)
 class NoticeIndex:
-    """Shingles of all notices, and for each window length the band values to look for."""
+    """Shingles of all notices, and for each window length the band values to look for.
+
+    Notices under five words are in ``short`` instead: their name and the hashes of their words.
+    """
 
     names: tuple[str, ...]
     shingles: tuple[np.ndarray, ...]
     bands: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    short: tuple[tuple[str, np.ndarray], ...]
 
 
 @functools.cache
@@ -104,11 +128,14 @@ def mixed(shingles: np.ndarray, band: int) -> np.ndarray:
 
 @functools.cache
 def notice_index() -> NoticeIndex:
-    hashes, names, shingles = WordHashes(), [], []
+    hashes, names, shingles, short = WordHashes(), [], [], []
     for name, notices in NOTICES.items():
-        for notice in notices:
+        for words in map(hashes.of, notices):
+            if len(words) < SHINGLE_WORDS:
+                short.append((name, words))
+                continue
             names.append(name)
-            shingles.append(np.unique(hashes.shingles(notice)))
+            shingles.append(np.unique(shingles_of(words)))
     bands: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     lengths = np.array([1 << (len(part) - 1).bit_length() for part in shingles])
     for length in np.unique(lengths).tolist():
@@ -119,7 +146,28 @@ def notice_index() -> NoticeIndex:
             order = np.argsort(lowest)
             rows.append((lowest[order], members[order]))
         bands[length] = rows
-    return NoticeIndex(tuple(names), tuple(shingles), bands)
+    return NoticeIndex(tuple(names), tuple(shingles), bands, tuple(short))
+
+
+def short_notices(texts: list[np.ndarray], index: NoticeIndex
+                  ) -> dict[int, list[tuple[str, int, int, float]]]:
+    """By text: ``(licence, first word, end, 1.0)`` of every notice under five words.
+
+    ``texts`` has the hashes of all words. Such a notice is one shingle of its own length.
+    """
+    ends = np.cumsum([len(words) for words in texts])
+    joined = np.concatenate(texts)
+    found: dict[int, list[tuple[str, int, int, float]]] = {}
+    for name, notice in index.short:
+        starts = np.flatnonzero(joined[:max(len(joined) - len(notice) + 1, 0)] == notice[0])
+        for place, word in enumerate(notice[1:], start=1):
+            starts = starts[joined[starts + place] == word]
+        for start in starts.tolist():
+            text = int(np.searchsorted(ends, start, side="right"))
+            if start + len(notice) <= ends[text]:
+                first = start - int(ends[text]) + len(texts[text])
+                found.setdefault(text, []).append((name, first, first + len(notice), 1.0))
+    return found
 
 
 def candidate_places(texts: list[np.ndarray], index: NoticeIndex
@@ -178,20 +226,27 @@ def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
     """``doc_id``, ``licence``, ``start``, ``end`` and ``containment`` of every notice found.
 
     Positions are code points, ends exclusive. A notice counts from 80 % of its shingles of
-    five words on; of notices that overlap, the most complete one counts. NULL, empty and unlicensed texts have no row.
+    five words on, one under five words as a whole; of notices that overlap, the most complete
+    one counts, and the longer one before one under five words. NULL, empty and unlicensed
+    texts have no row.
     """
 
     def work(ids: list, texts: list[str]) -> dict:
         index, hashes, rows = notice_index(), WordHashes(), []
-        shingles = [hashes.shingles(text) for text in texts]
-        for number, near in sorted(candidate_places(shingles, index).items()):
-            owner, text = ids[number], texts[number]
-            places = find_notices(shingles[number], near, index)
+        hashed = [hashes.of(text) for text in texts]
+        shingles = [shingles_of(words) for words in hashed]
+        near, short = candidate_places(shingles, index), short_notices(hashed, index)
+        for number in sorted(near.keys() | short.keys()):
+            places = [(index.names[notice], first, end + SHINGLE_WORDS - 1, share)
+                      for notice, first, end, share in
+                      find_notices(shingles[number], near.get(number, set()), index)]
+            for place in short.get(number, []):
+                if not any(place[1] < kept[2] and kept[1] < place[2] for kept in places):
+                    places.append(place)
             if places:
-                words = [match.span() for match in re.finditer(r"\S+", text)]
-                rows += [(owner, index.names[notice], words[first][0],
-                          words[min(end + SHINGLE_WORDS - 2, len(words) - 1)][1], share)
-                         for notice, first, end, share in places]
+                words = [match.span() for match in re.finditer(r"\S+", texts[number])]
+                rows += [(ids[number], name, words[first][0], words[end - 1][1], share)
+                         for name, first, end, share in sorted(places, key=lambda p: p[1])]
         names = ("doc_id", "licence", "start", "end", "containment")
         return {name: [row[k] for row in rows] for k, name in enumerate(names)}
 

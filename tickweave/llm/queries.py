@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import (bpe, decontamination, languages, licences, neighbours, personal_data,
-                           secrets, simhash, token_files, toxicity)
+from tickweave.llm import (bpe, decontamination, importance, languages, licences, neighbours,
+                           personal_data, secrets, simhash, token_files, top_scores, toxicity)
 from tickweave.session import checkpoint_path
 
 HELD_OUT_PART = 2
@@ -80,3 +80,14 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = checkpoint_path(spark, "token-files")
     token_files.write_token_files(table(spark, sf_dir, "documents"), path)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weights of all documents, and the tenth drawn for their likeness to the benchmark."""
+    return importance.resample(table(spark, sf_dir, "documents"),
+                               table(spark, sf_dir, "benchmark"))
+
+
+def highest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector."""
+    return top_scores.highest_products(table(spark, sf_dir, "embeddings"), F.col("id") % 50 == 0)

@@ -173,11 +173,13 @@ def test_every_session_meets_every_watched_symbol(spark):
 
 
 
-def test_unpriced_trades_leave_vwap_unknown(spark):
-    # Ticks made up for the test: the second's only trade has no price.
+def test_unpriced_trades_count_as_zero_beside_a_heartbeat(spark):
+    # Ticks made up for the test: neither symbol has a trade with a price in this second.
     rows = [("A", "EQUITY", None, 14, 70, "1", 37.55, ts(0.3)),
-            ("A", "heartbeat", 0.0, 0, 0, "heartbeat_serial", 37.55, ts(0.1))]
-    row = bars.vwap_bars(spark.createDataFrame(rows, TICK_SCHEMA)).collect()[0]
-    assert row["size_per_sec"] == 14 and row["real_or_filled"] == "real"
-    assert row["vwap_price_per_sec"] is None
-    assert row["price_change_percentage"] is None
+            ("A", "heartbeat", 0.0, 0, 0, "heartbeat_serial", 37.55, ts(0.1)),
+            ("B", "EQUITY", None, 14, 70, "1", 37.55, ts(0.3))]
+    found = bars.vwap_bars(spark.createDataFrame(rows, TICK_SCHEMA)).collect()
+    values = {row["symbol"]: (row["size_per_sec"], row["real_or_filled"],
+                              row["vwap_price_per_sec"], row["price_change_percentage"])
+              for row in found}
+    assert values == {"A": (14, "real", 0.0, -100.0), "B": (14, "real", None, None)}

@@ -73,7 +73,8 @@ def bar_aggregates(ticks: DataFrame, interval: str = "1 second",
         F.when(F.col("yesterday_price").isNotNull(), key).alias("_yp_key"))
     return (per_tick
             .groupBy("window", "symbol")
-            .agg(traded_value(F.col("_is_trade") == 1).alias("_traded_value"),
+            .agg(F.coalesce(traded_value(F.col("_is_trade") == 1),
+                            F.max(F.when(F.col("_is_trade") == 0, 0.0))).alias("_traded_value"),
                  F.coalesce(F.sum(F.when(F.col("_is_trade") == 1, F.col("size"))),
                             F.lit(0).cast("long")).alias("size_per_sec"),
                  F.max_by("_volume", "_key").alias("volume_till_now"),
@@ -91,7 +92,8 @@ def finish_bars(agg: DataFrame, idle: str = "zero", digits: int | None = 2,
     when a previous close exists); ``idle='null'`` marks both as unknown instead.
     """
     size = F.col("size_per_sec")
-    # 0 without traded size; unknown (NULL) when size was traded but no trade had a price.
+    # 0 without traded size. If size was traded but no trade had a price, a non-trade beside
+    # it counts as a price of 0, and without one the VWAP is unknown (NULL).
     vwap = F.when(size == 0, F.lit(0.0)).otherwise(
         F.col("_traded_value") / size.cast("double"))
     change = percent_change(F.col("vwap_price_per_sec"), F.col("yesterday_price"), digits)

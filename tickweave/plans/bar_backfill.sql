@@ -40,8 +40,9 @@ ticks AS (
 ),
 bar_groups AS (
     SELECT symbol, (CASE WHEN micros >= 0 THEN micros // 1000000 ELSE -((-micros + 999999) // 1000000) END) AS bucket,
-           sum(CASE WHEN trade AND price IS NOT NULL AND size IS NOT NULL
-                    THEN CAST(price AS DECIMAL(18,6)) * CAST(size AS DECIMAL(20,0)) END) AS traded,
+           coalesce(sum(CASE WHEN trade AND price IS NOT NULL AND size IS NOT NULL
+                    THEN CAST(price AS DECIMAL(18,6)) * CAST(size AS DECIMAL(20,0)) END),
+                    CASE WHEN NOT bool_and(trade) THEN 0 END) AS traded,
            CAST(coalesce(sum(CASE WHEN trade THEN size END), 0) AS BIGINT) AS size_per_sec,
            first(CASE WHEN trade THEN volume ELSE 0 END
                  ORDER BY micros DESC, trade DESC, serial_num DESC NULLS LAST) AS volume_till_now,

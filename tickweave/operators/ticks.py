@@ -59,8 +59,22 @@ def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None,
                 *(["value"] if keep_value else [])))
 
 
-def rejected_ticks(parsed: DataFrame) -> DataFrame:
-    """Records that cannot become ticks, with the first reason that applies."""
+def is_ahead(most_ahead: str) -> F.Column:
+    """Whether a tick bears a time later than its arrival by more than ``most_ahead``."""
+    limit = F.col("ingest_time") + F.expr(f"INTERVAL {most_ahead}")
+    return F.coalesce(F.col("event_time") > limit, F.lit(False))
+
+
+def rejected_ticks(parsed: DataFrame, most_ahead: str | None = None) -> DataFrame:
+    """Records that cannot become ticks, with the first reason that applies.
+
+    With ``most_ahead``, ticks that are further ahead of their arrival are rejected as well.
+    """
+    if most_ahead:
+        ahead = (staged_ticks(parsed, keep_value=True).where(is_ahead(most_ahead))
+                 .select("partition", "offset", "ingest_time", F.lit("ahead").alias("reason"),
+                         "value"))
+        return rejected_ticks(parsed).unionByName(ahead)
     reason = (F.when(~F.col("_is_object"), F.lit("not_json"))
               .when(F.col("_symbol").isNull(), F.lit("no_symbol"))
               .otherwise(F.lit("bad_time")))

@@ -32,6 +32,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there, so that a stream can wait for its first files."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created (never a caller's path)."""
     fs, hpath = _fs_path(spark, path)

@@ -43,24 +43,29 @@ RECORD_KEYS = ["partition", "offset"]
 
 
 def tick_bar_stream(tick_stream: DataFrame, lateness: str = DEFAULT_LATENESS,
-                    keep_window: bool = False) -> DataFrame:
+                    keep_window: bool = False, most_ahead: str | None = None) -> DataFrame:
     """Final one-second bars from a tick-topic stream.
 
     Copies of a record are dropped within the lateness allowance; ticks arriving after their
-    window has closed (event time older than the watermark) are dropped by Spark.
+    window has closed (event time older than the watermark) are dropped by Spark. Ticks whose
+    time is later than their arrival by more than ``most_ahead`` are set aside before they can
+    move the watermark and so make other ticks late.
     """
-    ticks = (tick_ops.staged_ticks(tick_ops.parse_tick_values(tick_stream))
-             .withWatermark("event_time", lateness)
+    ticks = tick_ops.staged_ticks(tick_ops.parse_tick_values(tick_stream))
+    if most_ahead:
+        ticks = ticks.where(~tick_ops.is_ahead(most_ahead))
+    ticks = (ticks.withWatermark("event_time", lateness)
              .dropDuplicatesWithinWatermark(RECORD_KEYS))
     return bar_ops.finish_bars(bar_ops.bar_aggregates(ticks), keep_window=keep_window)
 
 
-def tick_reject_stream(tick_stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def tick_reject_stream(tick_stream: DataFrame, lateness: str = DEFAULT_LATENESS,
+                       most_ahead: str | None = None) -> DataFrame:
     """Undecodable tick-topic records with a reason, copies of a record dropped.
 
     They may have no event time, so the broker's append time bounds the state.
     """
-    return (tick_ops.rejected_ticks(tick_ops.parse_tick_values(tick_stream))
+    return (tick_ops.rejected_ticks(tick_ops.parse_tick_values(tick_stream), most_ahead)
             .withWatermark("ingest_time", lateness)
             .dropDuplicatesWithinWatermark(RECORD_KEYS))
 
@@ -139,14 +144,18 @@ def _file_writer(root: str):
 
 def start_tick_bars(tick_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
-                    name: str = "tick_bars", message_writer=None):
+                    name: str = "tick_bars", message_writer=None, most_ahead: str | None = None,
+                    bars: DataFrame | None = None):
     """The bar job: final bars as keyed JSON messages (ordered by start) and as a typed
     table, plus the quarantine of undecodable records. Returns (bar query, reject query).
 
     ``message_writer(messages, batch_id)`` publishes the messages (for example
     ``sinks.messages.kafka_writer``); by default they land in ``out_dir/messages``.
+    ``most_ahead`` is that of ``tick_bar_stream``; ``bars`` replaces the bars of that stream.
     """
     trigger = trigger or {"processingTime": "1 second"}
+    if bars is None:
+        bars = tick_bar_stream(tick_stream, lateness, most_ahead=most_ahead)
     table_dir = os.path.join(out_dir, "bars")
     message_writer = message_writer or _file_writer(os.path.join(out_dir, "messages"))
 
@@ -160,12 +169,11 @@ def start_tick_bars(tick_stream: DataFrame, out_dir: str, checkpoint_dir: str,
         finally:
             batch.unpersist()
 
-    bars = _start(tick_bar_stream(tick_stream, lateness), name,
-                  os.path.join(checkpoint_dir, "bars"), trigger, sink=sink)
-    rejects = _start(tick_reject_stream(tick_stream), f"{name}_rejects",
+    bar_query = _start(bars, name, os.path.join(checkpoint_dir, "bars"), trigger, sink=sink)
+    rejects = _start(tick_reject_stream(tick_stream, most_ahead=most_ahead), f"{name}_rejects",
                      os.path.join(checkpoint_dir, "rejects"), trigger,
                      path=os.path.join(out_dir, "rejects"))
-    return bars, rejects
+    return bar_query, rejects
 
 
 def start_average_job(averages: DataFrame, out_dir: str, checkpoint_dir: str,

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tickweave.functions.columns import (
     decode_json, local_date, local_minute_start, local_time_label, ma_length)
-from tickweave.operators import versions
+from tickweave.operators import quotes, versions
 from tickweave.plans import averages as avg_plans
 from tickweave.sources import tables
 
@@ -173,3 +173,9 @@ def daily_candles(bars: DataFrame) -> DataFrame:
 def session_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles per symbol from the stored one-second bars of the bar topic."""
     return daily_candles(avg_plans.kept_bars(spark, data_dir))
+
+
+def quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current quote of every symbol from the final bars and averages of both topics."""
+    return quotes.quote_board(avg_plans.kept_bars(spark, data_dir),
+                              avg_plans.kept_averages(spark, data_dir))

@@ -135,6 +135,55 @@ def mark_merged(spark: SparkSession, folder: str) -> None:
     fs.create(mark).close()
 
 
+def store_batch(spark: SparkSession, path: str, incoming: DataFrame, key, columns, batch_id: int,
+                merge_every: int = 50) -> None:
+    """Add decoded records to the table at ``path`` without rewriting any stored day.
+
+    A micro-batch lands in a folder of its own, which a repeated batch replaces. Every
+    ``merge_every`` batches, those not merged yet go into the table together. Landed folders
+    stay; those up to the highest ``merged/upto=N`` may be removed by whoever keeps the table.
+    """
+    rows = incoming.select(*columns, "offset").withColumn(PARTITION_COLUMN, local_date("start"))
+    rows.write.mode("overwrite").parquet(f"{path}{ARRIVALS}/batches/batch_id={batch_id}")
+    if (batch_id + 1) % merge_every == 0:
+        merge_into_table(spark, path, unmerged_batches(spark, path), key, columns)
+        make_folder(spark, f"{path}{ARRIVALS}/merged/upto={batch_id}")
+
+
+ARRIVALS = "_arrivals"
+
+
+def unmerged_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Landed records that are not in the table at ``path`` yet."""
+    fs, folder = _fs_path(spark, f"{path}{ARRIVALS}/merged")
+    done = [int(entry.getPath().getName().partition("=")[2]) for entry in fs.listStatus(folder)
+            ] if fs.exists(folder) else []
+    landed = spark.read.parquet(f"{path}{ARRIVALS}/batches")
+    return landed.where(F.col("batch_id") > max(done, default=-1)).drop("batch_id")
+
+
+def current_rows(spark: SparkSession, path: str, key, columns, dates=None) -> DataFrame:
+    """What a table filled by ``store_batch`` holds now: the latest version of every key.
+
+    ``dates`` limits the rows to some trading dates, and the reading to their partitions.
+    """
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if dates is None else rows.where(F.col(PARTITION_COLUMN).isin(list(dates)))
+
+    fresh = chosen(unmerged_batches(spark, path))
+    if table_exists(spark, path):
+        return merge_latest(chosen(read_table(spark, path)), fresh, key, columns)
+    return versions.with_storage_columns(versions.keep_latest(fresh, key, columns), columns)
+
+
+def latest_changes(spark: SparkSession, path: str, key) -> DataFrame:
+    """Rows of a folder of batches where a later batch replaces the rows of an earlier one."""
+    rows = spark.read.parquet(path)
+    payload = [c for c in rows.columns if c not in (*key, "batch_id")]
+    kept = rows.groupBy(*key).agg(F.max_by(F.struct(*payload), "batch_id").alias("_row"))
+    return kept.select(*key, "_row.*").select(*[c for c in rows.columns if c != "batch_id"])
+
+
 def replace_dates(spark: SparkSession, rows: DataFrame, path: str, dates,
                   partition_col: str = PARTITION_COLUMN) -> None:
     """Backfill: overwrite the given dates' partitions with ``rows`` of those dates.

@@ -30,6 +30,7 @@ from tickweave.operators import feed as feed_ops
 from tickweave.operators import ticks as tick_ops
 from tickweave.operators.heartbeats import live_heartbeats
 from tickweave.operators import versions
+from tickweave.operators.quotes import quote_board
 from tickweave.plans.series import pair_bars_with_averages, tag_feed
 from tickweave.sinks import messages
 from tickweave.sinks import tables as sink_tables
@@ -200,28 +201,25 @@ def start_average_job(averages: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def start_store_tables(bar_stream: DataFrame, average_stream: DataFrame, bar_table: str,
-                       average_table: str, checkpoint_dir: str, trigger: dict | None = None):
-    """Merge every micro-batch of each topic into its daily table, keyed by window.
+                       average_table: str, checkpoint_dir: str, trigger: dict | None = None,
+                       merge_every: int = 50):
+    """Store every micro-batch of each topic in its daily table, keyed by window.
 
-    The trade date comes from the record's event time (its start), not from the day the job
-    started. Returns (bar query, average query).
+    Read the tables with ``sinks.tables.current_rows``. The trade date comes from the record's
+    event time (its start), not from the day the job started. Returns (bar query, average query).
     """
     trigger = trigger or {"processingTime": "1 second"}
 
-    def merge_bars(batch: DataFrame, batch_id: int) -> None:
-        sink_tables.merge_into_table(batch.sparkSession, bar_table, batch,
-                                     versions.BAR_KEY, schemas.BAR_COLUMNS)
-
-    def merge_averages(batch: DataFrame, batch_id: int) -> None:
-        sink_tables.merge_into_table(batch.sparkSession, average_table, batch,
-                                     versions.AVERAGE_KEY, schemas.AVERAGE_COLUMNS)
+    def into(table: str, key, columns):
+        return lambda batch, batch_id: sink_tables.store_batch(
+            batch.sparkSession, table, batch, key, columns, batch_id, merge_every)
 
     bars = versions.decode_bar_messages(bar_stream).where("_accepted")
     avgs = versions.decode_average_messages(average_stream).where("_accepted")
     return (_start(bars, "store_bars", os.path.join(checkpoint_dir, "bars"), trigger,
-                   sink=merge_bars),
+                   sink=into(bar_table, versions.BAR_KEY, schemas.BAR_COLUMNS)),
             _start(avgs, "store_averages", os.path.join(checkpoint_dir, "averages"), trigger,
-                   sink=merge_averages))
+                   sink=into(average_table, versions.AVERAGE_KEY, schemas.AVERAGE_COLUMNS)))
 
 
 def start_merged_feed(bar_stream: DataFrame, average_stream: DataFrame, out_dir: str,
@@ -245,61 +243,92 @@ def start_merged_feed(bar_stream: DataFrame, average_stream: DataFrame, out_dir:
                   sink=sink)
 
 
-def start_bars_with_averages(bar_stream: DataFrame, average_stream: DataFrame, work_dir: str,
-                             checkpoint_dir: str, trigger: dict | None = None):
-    """Keep each bar paired with its trailing averages as both topics arrive.
+def start_on_both_topics(bar_stream: DataFrame, average_stream: DataFrame, work_dir: str,
+                         checkpoint_dir: str, name: str, changed, trigger: dict | None = None,
+                         merge_every: int = 50):
+    """Keep rows that depend on stored bars and averages up to date as either topic arrives.
 
-    Every micro-batch (records of either topic) is merged into kept-bar and kept-average
-    tables; the pairs of the touched dates are then recomputed from those tables and replace
-    the dates' partitions of the output, so late averages update bars already sent.
+    Every micro-batch is stored first. ``changed(bars, averages, stored)`` then returns the rows
+    that the batch changes, where ``stored(dates)`` gives the stored bars and averages of some
+    trading dates. They land in ``work_dir/name``, where ``sinks.tables.latest_changes`` finds
+    the current ones. Nothing stored is rewritten, and a repeated batch changes nothing.
     """
-    trigger = trigger or {"processingTime": "1 second"}
-    bar_table = os.path.join(work_dir, "bars")
-    avg_table = os.path.join(work_dir, "averages")
-    out_table = os.path.join(work_dir, "bars_with_averages")
-    tagged = (bar_stream.select(F.lit("bar").alias("_src"), "offset", "partition",
-                                "ingest_time", "key", "value")
-              .unionByName(average_stream.select(F.lit("average").alias("_src"), "offset",
-                                                 "partition", "ingest_time", "key", "value")))
+    bar_table, avg_table = os.path.join(work_dir, "bars"), os.path.join(work_dir, "averages")
+    fields = ["offset", "partition", "ingest_time", "key", "value"]
+    tagged = (bar_stream.select(F.lit("bar").alias("_src"), *fields)
+              .unionByName(average_stream.select(F.lit("average").alias("_src"), *fields)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            bars = versions.decode_bar_messages(batch.where("_src = 'bar'").drop("_src"))
-            avgs = versions.decode_average_messages(batch.where("_src = 'average'")
-                                                    .drop("_src"))
-            bars, avgs = bars.where("_accepted"), avgs.where("_accepted")
-            # Dates whose pairs can change: a bar's own date, and the date of the bar
-            # ending where an incoming average ends.
-            touched = (bars.select(F.col("start").alias("_s"))
-                       .unionByName(avgs.select(
-                           (F.col("end") - F.expr("INTERVAL 1 SECOND")).alias("_s")))
-                       .select(local_date("_s").alias("trade_date")).distinct()
-                       .collect())
-            sink_tables.merge_into_table(spark, bar_table, bars, versions.BAR_KEY,
-                                         schemas.BAR_COLUMNS)
-            sink_tables.merge_into_table(spark, avg_table, avgs, versions.AVERAGE_KEY,
-                                         schemas.AVERAGE_COLUMNS)
-            dates = [r["trade_date"] for r in touched]
-            if not dates or not sink_tables.table_exists(spark, bar_table):
-                return
-            kept_bars = (spark.read.parquet(bar_table)
-                         .where(F.col("trade_date").isin(dates)))
-            # An average is dated by its start, up to a window length before its end, so
-            # the day before each touched date is read as well; other dates are pruned.
-            avg_dates = sorted(set(dates) | {d - timedelta(days=1) for d in dates})
-            kept_avgs = (spark.read.parquet(avg_table)
-                         .where(F.col("trade_date").isin(avg_dates))
-                         if sink_tables.table_exists(spark, avg_table)
-                         else spark.createDataFrame([], schemas.AVERAGE))
-            pairs = (pair_bars_with_averages(kept_bars, kept_avgs)
-                     .withColumn("trade_date", local_date("start")))
-            sink_tables.write_partitions(pairs, out_table)
+            bars = versions.decode_bar_messages(batch.where("_src = 'bar'")).where("_accepted")
+            avgs = (versions.decode_average_messages(batch.where("_src = 'average'"))
+                    .where("_accepted"))
+            sink_tables.store_batch(spark, bar_table, bars, versions.BAR_KEY, schemas.BAR_COLUMNS,
+                                    batch_id, merge_every)
+            sink_tables.store_batch(spark, avg_table, avgs, versions.AVERAGE_KEY,
+                                    schemas.AVERAGE_COLUMNS, batch_id, merge_every)
+
+            def stored(dates) -> tuple[DataFrame, DataFrame]:
+                # An average is dated by its start, which may lie on the day before its end.
+                before = {date - timedelta(days=1) for date in dates}
+                return (sink_tables.current_rows(spark, bar_table, versions.BAR_KEY,
+                                                 schemas.BAR_COLUMNS, dates),
+                        sink_tables.current_rows(spark, avg_table, versions.AVERAGE_KEY,
+                                                 schemas.AVERAGE_COLUMNS, before | set(dates)))
+
+            _write_batch(changed(bars, avgs, stored), os.path.join(work_dir, name), batch_id)
         finally:
             batch.unpersist()
 
-    return _start(tagged, "bars_with_averages", checkpoint_dir, trigger, sink=sink)
+    return _start(tagged, name, checkpoint_dir, trigger or {"processingTime": "1 second"},
+                  sink=sink)
+
+
+def distinct_dates(rows: DataFrame, column: str = "trade_date") -> set:
+    """The few trading dates of some rows, to be used as literals that prune partitions."""
+    return {row[0] for row in rows.select(column).distinct().collect()} - {None}
+
+
+def start_bars_with_averages(bar_stream: DataFrame, average_stream: DataFrame, work_dir: str,
+                             checkpoint_dir: str, trigger: dict | None = None):
+    """Keep each bar paired with its trailing averages as both topics arrive.
+
+    Only the pairs whose bar or averages a micro-batch brings are made anew, so late averages
+    update bars that were sent before.
+    """
+    def changed(bars: DataFrame, avgs: DataFrame, stored) -> DataFrame:
+        ends = bars.select("symbol", "end").unionByName(avgs.select("symbol", "end")).distinct()
+        last_second = F.col("end") - F.expr("INTERVAL 1 SECOND")
+        kept_bars, kept_avgs = stored(distinct_dates(
+            ends.select(local_date(last_second).alias("trade_date"))))
+        return pair_bars_with_averages(kept_bars.join(ends, ["symbol", "end"], "left_semi"),
+                                       kept_avgs.join(ends, ["symbol", "end"], "left_semi"))
+
+    return start_on_both_topics(bar_stream, average_stream, work_dir, checkpoint_dir,
+                                "bars_with_averages", changed, trigger)
+
+
+def start_quote_board(bar_stream: DataFrame, average_stream: DataFrame, work_dir: str,
+                      checkpoint_dir: str, trigger: dict | None = None):
+    """Keep one current quote per symbol as both topics arrive.
+
+    A micro-batch renews the quotes of its own symbols only. A symbol's latest date is that of
+    its quote so far or one that the batch brings, so no other dates are read.
+    """
+    board = os.path.join(work_dir, "quote_board")
+
+    def changed(bars: DataFrame, avgs: DataFrame, stored) -> DataFrame:
+        symbols = bars.select("symbol").unionByName(avgs.select("symbol")).distinct()
+        dates = distinct_dates(bars.select(local_date("start").alias("trade_date")))
+        if sink_tables.table_exists(bars.sparkSession, board):
+            quotes = sink_tables.latest_changes(bars.sparkSession, board, ["symbol"])
+            dates |= distinct_dates(quotes.join(symbols, "symbol", "left_semi"))
+        return quote_board(*(rows.join(symbols, "symbol", "left_semi") for rows in stored(dates)))
+
+    return start_on_both_topics(bar_stream, average_stream, work_dir, checkpoint_dir,
+                                "quote_board", changed, trigger)
 
 
 def start_feed_ingest(feed_stream: DataFrame, watchlist: DataFrame, closes: DataFrame,

@@ -8,10 +8,13 @@ A landed topic has the columns a broker consumer sees (``offset``, ``partition``
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -80,9 +83,35 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def feed_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Captured feed messages stored as text, one message per line, as ``raw`` with the time
-    the line was read as ``received_at`` (batch or stream)."""
-    reader = spark.readStream if streaming else spark.read
-    return (reader.format("text").load(path)
-            .select(F.col("value").alias("raw"), F.current_timestamp().alias("received_at")))
+def feed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured feed messages from text files, as a feed table with a stable number per line.
+
+    Only a line feed ends a message. ``line_id`` counts from 1 across the files in name order,
+    so files added later under higher names change no earlier number. Every task numbers the
+    lines of its own blocks of text; the sizes of the blocks before tell where each begins.
+    """
+    block = ["file", "block"]
+    lines = (spark.read.option("lineSep", "\n").text(folder)
+             .select(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.col("value").alias("raw")))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, seen = None, 0
+        for batch in batches:
+            places = []
+            for own in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()):
+                seen = seen + 1 if own == current else 1
+                current = own
+                places.append(seen)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())],
+                                             [*batch.schema.names, "place"])
+
+    schema = lines.withColumn("place", F.lit(0).cast("long")).schema
+    # One row for each block of text, far fewer than lines.
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    begins = (lines.groupBy(*block).count()
+              .select(*block, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")))
+    return (lines.mapInArrow(number, schema).join(F.broadcast(begins), block)
+            .select((F.col("before") + F.col("place")).alias("line_id"), "received_at", "raw"))

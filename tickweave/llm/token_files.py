@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -56,21 +57,19 @@ class WordEncoder:
         first, *others = text.replace("\n", " \n").split(" ")
         return [first, *[word if word[:1] == "\n" else " " + word for word in others]]
 
-    def learn(self, chunks: set[str]) -> None:
-        new = [chunk for chunk in chunks if chunk not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {chunk: self.known[chunk] for chunk in chunks if chunk in self.known}
+    def learn(self, new: set[str]) -> None:
         plain = [chunk for chunk in new
                  if chunk[:1] == " " and "<|" not in chunk and chunk.split() == [chunk[1:]]]
         for start in range(0, len(plain), 1000):
             group = plain[start:start + 1000]
-            ids = np.array(self.library.encode("".join(group), add_special_tokens=False).ids)
+            [found] = self.library.encode_batch_fast(["".join(group)], add_special_tokens=False)
+            ids = np.array(found.ids)
             starts = np.flatnonzero(self.opens_word[ids])
             data, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
             bounds = [*(starts * width).tolist(), len(data)]
             self.known.update((chunk, data[bounds[k]:bounds[k + 1]])
                               for k, chunk in enumerate(group))
-        rest = [chunk for chunk in new if chunk not in self.known]
+        rest = list(new.difference(plain))
         for chunk, found in zip(rest, self.library.encode_batch_fast(
                 rest, add_special_tokens=False)):
             self.known[chunk] = np.array(found.ids, dtype=self.kind).tobytes()
@@ -78,7 +77,10 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian integers of ``kind``."""
         split = [self.chunks(text) for text in texts]
-        self.learn(set().union(*split))
+        new = set().union(*(filterfalse(self.known.__contains__, chunks) for chunks in split))
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known, new = {}, set().union(*split)
+        self.learn(new)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
 
@@ -97,10 +99,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_path: str | No
     """
     vocabulary = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     end = END_OF_DOCUMENT
-    ordered = (documents.select(F.col(id_column).cast("long").alias("doc_id"),
-                                F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-               .withColumn("place", F.monotonically_increasing_id()))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"),
+                             F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
@@ -108,13 +108,12 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_path: str | No
         for block in in_blocks(batches):
             found = encoder.encode(block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [block.column("place"), block.column("doc_id"),
-                 pa.array([ids + closing for ids in found], pa.binary())],
-                ["place", "doc_id", "ids"])
+                [block.column("doc_id"), pa.array([ids + closing for ids in found], pa.binary())],
+                ["doc_id", "ids"])
 
     encoder = word_encoder(vocabulary)
     size, kind = encoder.size, encoder.kind
-    tokens = saved(ordered.mapInArrow(encode, "place long, doc_id long, ids binary"), "tokens")
+    tokens = saved(texts.mapInArrow(encode, "doc_id long, ids binary"), "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
@@ -157,8 +156,10 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_path: str | No
         if parts:
             yield block()
 
-    (tokens.mapInArrow(pack, "place long, doc_ids array<long>, lengths array<long>, "
-                             "n_tokens long, body binary")
+    ordered = (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+               .select(F.monotonically_increasing_id().alias("place"), "doc_id", "ids"))
+    (ordered.mapInArrow(pack, "place long, doc_ids array<long>, lengths array<long>, "
+                              "n_tokens long, body binary")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text handled at once by a task; a longer single text is still handled whole.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 
 Work = Callable[[list, list[str]], dict]
 
@@ -48,6 +48,8 @@ def in_blocks(batches: Iterator[pa.RecordBatch], text_column: str = "text"
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+    # The worker process lives on; what the batches took must not stay with it.
+    pa.default_memory_pool().release_unused()
 
 
 def _arrow_schema(schema: str) -> pa.Schema:

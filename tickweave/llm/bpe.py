@@ -17,7 +17,7 @@ from tickweave.llm.batches import map_texts
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct words whose encodings a Python worker keeps between batches.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 
 # White space as tokenizer files understand it; str.split() also cuts at \x1c to \x1f.
 NOT_SPACE = regex.compile(

@@ -37,7 +37,7 @@ def words_of(text: str) -> list[str]:
 class TermCodes(dict):
     """Code of every raw word: its term in the benchmark, or ``OTHER``."""
 
-    KEPT_WORDS = 500_000
+    KEPT_WORDS = 100_000
 
     def __init__(self, terms: dict[str, int]):
         super().__init__()
@@ -186,8 +186,8 @@ def sketch_passages(coded: DataFrame, known: np.ndarray, weighted: np.ndarray) -
             found, block = laid_out(texts)
             found = known[found]
             block, found = block[found >= 0], found[found >= 0]
-            for start in range(0, len(found), 50_000):  # bounds the memory for the sums
-                part, near = found[start:start + 50_000], block[start:start + 50_000]
+            for start in range(0, len(found), 5_000):  # bounds the memory for the sums
+                part, near = found[start:start + 5_000], block[start:start + 5_000]
                 present, sums = passage_sums(part, near, weighted)
                 order = np.argsort(part, kind="stable")
                 ends = np.flatnonzero(np.diff(part[order], prepend=-1))

@@ -170,7 +170,7 @@ HOLDS = (lambda text: MASKED_MAIL.fullmatch(text) is not None,
 class PersonalDataFinder:
     """Tags whole texts; words without a digit or "at" sign always count as outside."""
 
-    KEPT_WORDS = 500_000
+    KEPT_WORDS = 100_000
 
     def __init__(self, tagger: Tagger):
         self.tagger = tagger

@@ -19,7 +19,6 @@ from tickweave.llm.batches import map_texts
 SAMPLE = 8_000
 # Texts in which a term must occur, and how much likelier it must be in toxic ones (in nats).
 LEAST_TEXTS, LEAST_ODDS = 8, 1.5
-MOST_TERMS = 5_000
 # Word beginnings of these lengths are terms besides whole words, so that inflected and
 # compound forms of an insult count as one.
 STEMS = range(4, 9)
@@ -160,13 +159,14 @@ def learn_model(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE,
              .filter(F.col("t") >= LEAST_TEXTS).withColumn("odds", odds)
              .filter(F.col("odds") >= LEAST_ODDS)
              .orderBy((F.col("t") * F.col("odds")).desc(), F.length("term"), "term")
-             .limit(MOST_TERMS).collect())
+             .collect())  # few: each is in several of the sampled texts
     weights: dict[str, float] = {}
+    begun: set[str] = set()  # all beginnings of the terms kept so far
     for row in terms:
-        related = any(row.term.startswith(kept) or kept.startswith(row.term)
-                      for kept in weights)
-        if not related:
+        beginnings = {row.term[:length] for length in range(1, len(row.term) + 1)}
+        if row.term not in begun and beginnings.isdisjoint(weights):
             weights[row.term] = row.odds
+            begun |= beginnings
     model = ToxicityModel(weights)
     scored = densities(texts, model, "id").join(texts.select("id", "toxic"), "id")
     rows = scored.select("density", "toxic").collect()

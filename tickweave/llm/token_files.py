@@ -79,7 +79,8 @@ class WordEncoder:
         split = [self.chunks(text) for text in texts]
         new = set().union(*(filterfalse(self.known.__contains__, chunks) for chunks in split))
         if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, set().union(*split)
+            self.known = {chunk: self.known[chunk] for chunks in split for chunk in chunks
+                          if chunk in self.known}
         self.learn(new)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
@@ -99,8 +100,10 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_path: str | No
     """
     vocabulary = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     end = END_OF_DOCUMENT
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"),
-                             F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    ordered = (documents.select(F.col(id_column).cast("long").alias("doc_id"),
+                                F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+               .withColumn("place", F.monotonically_increasing_id()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
@@ -108,12 +111,13 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_path: str | No
         for block in in_blocks(batches):
             found = encoder.encode(block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([ids + closing for ids in found], pa.binary())],
-                ["doc_id", "ids"])
+                [block.column("place"), block.column("doc_id"),
+                 pa.array([ids + closing for ids in found], pa.binary())],
+                ["place", "doc_id", "ids"])
 
     encoder = word_encoder(vocabulary)
     size, kind = encoder.size, encoder.kind
-    tokens = saved(texts.mapInArrow(encode, "doc_id long, ids binary"), "tokens")
+    tokens = saved(ordered.mapInArrow(encode, "place long, doc_id long, ids binary"), "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.int64)
@@ -156,10 +160,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_path: str | No
         if parts:
             yield block()
 
-    ordered = (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-               .select(F.monotonically_increasing_id().alias("place"), "doc_id", "ids"))
-    (ordered.mapInArrow(pack, "place long, doc_ids array<long>, lengths array<long>, "
-                              "n_tokens long, body binary")
+    (tokens.mapInArrow(pack, "place long, doc_ids array<long>, lengths array<long>, "
+                             "n_tokens long, body binary")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import os
 import re
@@ -82,6 +83,26 @@ def test_secrets_equal_plain_expressions(spark):
         assert row.spans == ",".join(f"{kinds[k]}:{a}:{b}" for a, k, b in spans)
 
 
+def test_every_rule_of_the_automaton_equals_its_plain_expression():
+    random = np.random.default_rng(4)
+    # Made-up pieces of credentials.
+    parts = ["token", "=", " ", ":", "secret", "AKIA", "é", "\n", "eyJab", ".", "ghp_", "xoxb-",
+             "AIza", "sk_live_", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "0123456789abcdef",
+             "abcdefghijklmnopqrstuv0123", "ABCDEFGHIJKLMNOPQRS123"]
+    texts = ["".join(random.choice(parts, 40)) for _ in range(2000)]
+    texts.append("(eyJ0123456789abcdef.eyJ0123456789abcdef.0123456789abcdef)")
+    automaton = secrets.rule_automaton(secrets.RULES)
+    found = secrets.find_spans(texts, secrets.RULES, automaton)
+    for text, spans in zip(texts, found):
+        assert spans == sorted(
+            (m.start(), k, m.end()) for k, rule in enumerate(secrets.RULES)
+            for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least)
+    assert {k for spans in found for _, k, _ in spans} == set(range(len(secrets.RULES)))
+    # Without the automaton's ends there are no spans.
+    blind = dataclasses.replace(automaton, found=automaton.found * 0)
+    assert not any(secrets.find_spans(texts, secrets.RULES, blind))
+
+
 def test_personal_data_in_fixed_and_other_forms(spark):
     texts = ODD_TEXTS + ["Mail ann@example.org, ring (017) 555-7713 or +49 30 5550 1234.",
                          "from 10.0.0.7 pay 4111 1111 1111 1111 on 2024-05-17 10:30"]

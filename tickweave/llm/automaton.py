@@ -26,7 +26,7 @@ class Automaton:
 
 
 def compile_rules(patterns: list[str], start_limit: int = 63) -> Automaton:
-    """Compile ASCII patterns of literals, ``[classes]``, groups, ``|``, ``? * + {n}``."""
+    """Compile ASCII patterns of literals, ``[classes]``, groups, ``|``, ``? * + {n} {n,}``."""
     if len(patterns) > start_limit:
         raise ValueError(f"at most {start_limit} rules share one automaton")
     nodes = _Nodes()
@@ -35,23 +35,38 @@ def compile_rules(patterns: list[str], start_limit: int = 63) -> Automaton:
         start, end = _Reader(pattern, nodes).whole()
         starts.append(start)
         ends[end] = rule
+    return _determined(nodes, starts, ends, search=True)
+
+
+def compile_backwards(pattern: str) -> Automaton:
+    """Compile a pattern to be read from the end of a match towards its starts."""
+    nodes = _Nodes()
+    start, end = _Reader(pattern, nodes).whole()
+    return _determined(nodes.turned(), [end], {start: 0}, search=False)
+
+
+def _determined(nodes: _Nodes, starts: list[int], ends: dict[int, int], search: bool
+                ) -> Automaton:
+    """Subset construction and minimisation; a search may begin anew at every byte."""
     byte_class, members = _byte_classes(nodes)
     begin = nodes.closure(starts)
+    anew = begin if search else frozenset()
+    leads = [[(code, nodes.closure([target])) for chars, target in moves
+              for code, byte in enumerate(members) if byte in chars] for moves in nodes.moves]
     numbers, order, rows = {begin: 0}, [begin], []
     for state in order:  # grows while new subsets are found
-        row = []
-        for byte in members:
-            reached = nodes.closure(
-                [target for node in state for chars, target in nodes.moves[node]
-                 if byte in chars]) | begin
-            if reached not in numbers:
-                numbers[reached] = len(order)
-                order.append(reached)
-            row.append(numbers[reached])
-        rows.append(row)
+        reached = [set(anew) for _ in members]
+        for node in state:
+            for code, nearby in leads[node]:
+                reached[code] |= nearby
+        for subset in map(frozenset, reached):
+            if subset not in numbers:
+                numbers[subset] = len(order)
+                order.append(subset)
+            rows.append(numbers[subset])
     found = np.array([sum({1 << ends[node] for node in state if node in ends})
                       for state in order], dtype=np.int64)
-    step, found = _minimal(np.array(rows), found)
+    step, found = _minimal(np.array(rows).reshape(len(order), -1), found)
     resets = (step == 0).all(axis=0)[byte_class]
     return Automaton(byte_class, (step * len(members)).ravel().astype(np.int32), found, resets,
                      len(members))
@@ -85,6 +100,18 @@ class _Nodes:
         self.free.append([])
         return len(self.moves) - 1
 
+    def turned(self) -> _Nodes:
+        """The same nodes with every move leading the other way."""
+        other = _Nodes()
+        for _ in self.moves:
+            other.new()
+        for node, moves in enumerate(self.moves):
+            for chars, target in moves:
+                other.moves[target].append((chars, node))
+            for target in self.free[node]:
+                other.free[target].append(node)
+        return other
+
     def closure(self, nodes: list[int]) -> frozenset[int]:
         seen, todo = set(nodes), list(nodes)
         while todo:
@@ -205,12 +232,12 @@ class _Reader:
 
 
 def scan(automaton: Automaton, data: np.ndarray, stretch: int = 256
-         ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rules found in pieces of ``data`` (bytes) that no match can span.
+         ) -> tuple[np.ndarray, np.ndarray]:
+    """Where matches end in ``data`` (bytes), in one pass for all rules.
 
-    The bytes are cut after resetting bytes, about every ``stretch`` bytes, and all pieces
-    advance together, one byte a step. Returns starts and ends of the pieces and the bits of
-    the rules that matched in each.
+    Returns the positions of last bytes in ascending order, and the bits of the rules that
+    match up to each. The bytes are cut after resetting bytes, about every ``stretch`` bytes,
+    and all pieces advance together, one byte a step.
     """
     size = len(data)
     cuts = np.flatnonzero(automaton.resets[data]) + 1
@@ -222,13 +249,39 @@ def scan(automaton: Automaton, data: np.ndarray, stretch: int = 256
     begin, lengths = starts[order], (ends - starts)[order]
     codes = automaton.byte_class[data]
     state = np.zeros(len(order), dtype=np.int32)
-    bits = np.zeros(len(order), dtype=np.int64)
-    accepting = np.repeat(automaton.found, automaton.classes)
+    accepts = np.repeat(automaton.found != 0, automaton.classes)
+    places, states = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     going = np.searchsorted(-lengths, -np.arange(lengths[0] if size else 0), side="left")
     for offset, active in enumerate(going.tolist()):
         moved = automaton.step[state[:active] + codes[begin[:active] + offset]]
         state[:active] = moved
-        bits[:active] |= accepting[moved]
-    found = np.empty_like(bits)
-    found[order] = bits
-    return starts, ends, found
+        hits = accepts[moved]
+        if hits.any():
+            places.append(begin[:active][hits] + offset)
+            states.append(moved[hits])
+    place = np.concatenate(places)
+    sort = np.argsort(place)
+    return place[sort], automaton.found[np.concatenate(states)[sort] // automaton.classes]
+
+
+class StartFinder:
+    """Finds where a match began, walking back from its end."""
+
+    def __init__(self, pattern: str):
+        back = compile_backwards(pattern)
+        table = back.step.reshape(-1, back.classes) // back.classes
+        self.rows = [[row[code] for code in back.byte_class.tolist()] for row in table.tolist()]
+        self.found = (back.found != 0).tolist()
+        own = np.arange(len(table))[:, None]
+        self.dead = ((table == own).all(axis=1) & (back.found == 0)).tolist()
+
+    def leftmost(self, data: bytes, low: int, end: int) -> int | None:
+        """The first place from ``low`` on where a match up to ``end`` (exclusive) begins."""
+        state, start = 0, None
+        for place in range(end - 1, low - 1, -1):
+            state = self.rows[state][data[place]]
+            if self.found[state]:
+                start = place
+            elif self.dead[state]:
+                break
+        return start

@@ -1,17 +1,18 @@
-"""Scans for credentials: one automaton for all rules finds the places, exact rules the spans."""
+"""Scans for credentials: one automaton, compiled from all rules, finds every match."""
 
 from __future__ import annotations
 
 import functools
 import hashlib
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.automaton import Automaton, compile_rules, scan
+from tickweave.llm.automaton import Automaton, StartFinder, compile_rules, scan
 from tickweave.llm.batches import map_texts
 
 
@@ -19,13 +20,12 @@ from tickweave.llm.batches import map_texts
 class Rule:
     """A kind of secret.
 
-    ``sign`` is what every acceptable match contains; the automaton looks for it. Where it
-    occurs, ``pattern`` is matched from left to right without overlaps, and matches whose
-    ``group`` is shorter than ``least`` are dropped.
+    The automaton holds the whole ``pattern``. Its matches are taken from left to right without
+    overlaps, each as long as possible, and those whose ``group`` is shorter than ``least``
+    bytes are dropped. A pattern ends in fixed text or in one repeated class of characters.
     """
 
     kind: str
-    sign: str
     pattern: str
     least: int
     group: int = 0
@@ -37,34 +37,58 @@ KEYWORDS = ("([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee]
 ASSIGN = KEYWORDS + r"""["']?\x20*[:=]\x20*["']?"""
 
 BASE_RULES = (
-    Rule("assign", ASSIGN + r"[A-Za-z0-9+/_.=-]{2}", ASSIGN + r"([A-Za-z0-9+/_.=-]+)", 12, 2),
-    Rule("access", r"AKIA[A-Z0-9]{2}", r"AKIA[A-Z0-9]+", 18),
-    Rule("hex", r"[0-9a-f]{10}", r"[0-9a-f]+", 16),
+    Rule("assign", ASSIGN + r"([A-Za-z0-9+/_.=-]+)", 12, 2),
+    Rule("access", r"AKIA[A-Z0-9]+", 18),
+    Rule("hex", r"[0-9a-f]{6,}", 16),  # six keep common words out and the automaton small
 )
 # Public prefixes of credentials that services issue, and private keys in PEM form.
 ISSUED_RULES = (
-    Rule("github", r"gh[oprsu]_[A-Za-z0-9]{2}", r"gh[oprsu]_[A-Za-z0-9]+", 40),
-    Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]{2}", r"xox[abeprs]-[A-Za-z0-9-]+", 24),
-    Rule("google", r"AIza[A-Za-z0-9_-]{2}", r"AIza[A-Za-z0-9_-]+", 39),
-    Rule("stripe", r"sk_live_[A-Za-z0-9]{2}", r"sk_live_[A-Za-z0-9]+", 32),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]{2}",
-         r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----",
-         r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----", 1),
+    Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
+    Rule("slack", r"xox[abeprs]-[A-Za-z0-9-]+", 24),
+    Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
+    Rule("stripe", r"sk_live_[A-Za-z0-9]+", 32),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
+    Rule("private_key", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----", 1),
 )
 RULES = BASE_RULES + ISSUED_RULES
 
 
 @functools.cache
 def rule_automaton(rules: tuple[Rule, ...]) -> Automaton:
-    return compile_rules([rule.sign for rule in rules])
+    return compile_rules([rule.pattern for rule in rules])
 
 
 @functools.cache
-def exact(rule: Rule) -> re.Pattern[bytes]:
+def start_finder(rule: Rule) -> StartFinder:
+    return StartFinder(rule.pattern)
+
+
+@functools.cache
+def groups_of(rule: Rule) -> re.Pattern[bytes]:
     return re.compile(rule.pattern.encode())
 
 
+def matches(rule: Rule, data: bytes, last: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Starts and ends of a rule's matches, given all last bytes that the automaton reports.
+
+    A match goes on to the end of a run of such bytes. It begins at the first possible place
+    after the match before it, dropped ones included.
+    """
+    ends = last[np.append(np.diff(last) != 1, True)] + 1 if len(last) else last
+    free = 0
+    for end in ends.tolist():
+        start = start_finder(rule).leftmost(data, free, end)
+        if start is None:
+            continue
+        free = end
+        length = end - start
+        if rule.group:
+            low, high = groups_of(rule).fullmatch(data, start, end).span(rule.group)
+            length = high - low
+        if length >= rule.least:
+            yield start, end
+
+
 def find_spans(texts: list[str], rules: tuple[Rule, ...], automaton: Automaton
                ) -> list[list[tuple[int, int, int]]]:
     """``(start, rule number, end)`` of every secret in each text, in code points, in order."""
@@ -72,17 +96,12 @@ def find_spans(texts: list[str], rules: tuple[Rule, ...], automaton: Automaton
     data = b"\n".join(encoded) + b"\n"
     borders = np.cumsum([len(text) + 1 for text in encoded])
     codes = np.frombuffer(data, np.uint8)
-    starts, ends, bits = scan(automaton, codes)
+    last, bits = scan(automaton, codes)
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for piece in np.flatnonzero(bits).tolist():
-        low, high = int(starts[piece]), int(ends[piece])
-        for number, rule in enumerate(rules):
-            if not int(bits[piece]) >> number & 1:
-                continue
-            for match in exact(rule).finditer(data, low, high):
-                if match.end(rule.group) - match.start(rule.group) >= rule.least:
-                    text = int(np.searchsorted(borders, match.start(), side="right"))
-                    found[text].append((match.start(), number, match.end()))
+    for number, rule in enumerate(rules):
+        for start, end in matches(rule, data, last[bits >> number & 1 == 1]):
+            text = int(np.searchsorted(borders, start, side="right"))
+            found[text].append((start, number, end))
     for text, spans in enumerate(found):
         if spans:
             begin = int(borders[text]) - len(encoded[text]) - 1

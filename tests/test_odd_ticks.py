@@ -34,6 +34,16 @@ def test_odd_ticks_become_bars(spark):
     assert [tuple(row) for row in rejected] == [(4, "no_symbol")]
 
 
+def test_text_fields_of_another_type_are_null(spark):
+    records = log(spark, trade(type=7, exchange=True, market=["TSE"], id={"a": 1}, channel=2.5),
+                  trade(exchange="TWSE", id="a", channel="trades", note={"symbol": 5, "type": 1}))
+    columns = ["symbol", "type", "exchange", "market", "id", "channel", "serial"]
+    found = ticks.decode_ticks(records).orderBy("offset").select(*columns).collect()
+    assert [tuple(row) for row in found] == [
+        ("0050", None, None, None, None, None, "1"),
+        ("0050", "EQUITY", "TWSE", None, "a", "trades", "1")]
+
+
 def test_halves_round_up_exactly(spark):
     rows = spark.createDataFrame([("136.35", 6), ("-136.35", 6), ("36.265", 1), ("10", 3)],
                                  "total string, n long")

@@ -69,10 +69,15 @@ def digits_to_micros(text: Column | str) -> Column:
     return F.when(F.abs(micros) <= MICROS_LIMIT, micros)
 
 
-def unless_unquoted(json_text: Column | str, field: str, value: Column) -> Column:
-    """``value`` of a text field, or NULL where the JSON text holds a number, flag, list or
-    object under that name (which the JSON reader would turn into text)."""
-    return F.when(~col_or(json_text).rlike(rf'"{field}"\s*:\s*[-0-9tf\[{{]'), value)
+def text_field(json_text: Column | str, path: str, value: Column) -> Column:
+    """``value`` decoded from a text field at ``path`` (such as ``$.data.symbol``), or NULL
+    where the JSON holds a number, flag, list or object there (which the JSON reader turns
+    into text). Only records that look as if they held one are parsed again for its type.
+    """
+    text, name = col_or(json_text), path.rsplit(".", 1)[1]
+    found = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+    return (F.when(~text.rlike(rf'"{name}"\s*:\s*[-0-9tf\[{{]'), value)
+            .when(found == "STRING", value))
 
 
 def rounded_mean(total: Column, count: Column, digits: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.functions.columns import (
-    decode_json, digits_to_micros, local_date, micros_to_timestamp, unless_unquoted)
+    decode_json, digits_to_micros, local_date, micros_to_timestamp, text_field)
 
 
 def distinct_records(log: DataFrame, keys=("partition", "offset")) -> DataFrame:
@@ -28,7 +28,11 @@ def parse_tick_values(log: DataFrame) -> DataFrame:
     """
     return (decode_json(log, "value", schemas.TICK_JSON)
             .withColumn("_micros", digits_to_micros(F.col("_j.time")))
-            .withColumn("_symbol", unless_unquoted("value", "symbol", F.col("_j.symbol"))))
+            .withColumn("_symbol", _text("symbol")))
+
+
+def _text(name: str) -> F.Column:
+    return text_field("value", f"$.{name}", F.col(f"_j.{name}"))
 
 
 def _tick_condition() -> F.Column:
@@ -46,14 +50,14 @@ def staged_ticks(parsed: DataFrame, offset_seconds: int | None = None,
     return (parsed.where(_tick_condition())
             .select(
                 "partition", "offset", "ingest_time",
-                F.col("_symbol").alias("symbol"), F.col("_j.type").alias("type"),
-                F.col("_j.exchange").alias("exchange"), F.col("_j.market").alias("market"),
+                F.col("_symbol").alias("symbol"),
+                *[_text(name).alias(name) for name in ("type", "exchange", "market")],
                 F.col("_j.price").alias("price"), F.col("_j.size").alias("size"),
                 F.col("_j.bid").alias("bid"), F.col("_j.ask").alias("ask"),
                 F.col("_j.volume").alias("volume"),
                 F.col("_j.isContinuous").alias("is_continuous"),
-                F.col("_j.serial").alias("serial"), F.col("_j.id").alias("id"),
-                F.col("_j.channel").alias("channel"),
+                F.col("_j.serial").alias("serial"),
+                *[_text(name).alias(name) for name in ("id", "channel")],
                 F.col("_j.yesterday_price").alias("yesterday_price"),
                 event_time.alias("event_time"), date.alias("trade_date"),
                 *(["value"] if keep_value else [])))

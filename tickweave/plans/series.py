@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickweave.functions.columns import (
     decode_json, local_date, local_minute_start, local_time_label, ma_length)
-from tickweave.operators import quotes, versions
+from tickweave.operators import quotes, trading, versions
 from tickweave.plans import averages as avg_plans
 from tickweave.sources import tables
 
@@ -76,26 +76,11 @@ def symbol_average_series(spark: SparkSession, data_dir: str, symbol: str | None
 
 
 def average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds at which a symbol's 5-second average crosses its 15-second average.
-
-    Ordering runs per symbol and local day over at most one row per second.
-    """
-    pairs = (avg_plans.kept_averages(spark, data_dir)
-             .where(F.col("count_of_vwap") > 0)
-             .groupBy("symbol", "end")
-             .agg(F.max(F.when(F.col("MA_type") == "5_MA_data", F.col("sma_value"))).alias("sma_5"),
-                  F.max(F.when(F.col("MA_type") == "15_MA_data", F.col("sma_value")))
-                  .alias("sma_15"))
-             .where(F.col("sma_5").isNotNull() & F.col("sma_15").isNotNull())
-             .withColumn("_d", F.col("sma_5") - F.col("sma_15"))
-             .where(F.col("_d") != 0)
-             .withColumn("_day", local_date("end")))
-    prev = F.lag(F.signum("_d")).over(Window.partitionBy("symbol", "_day").orderBy("end"))
-    return (pairs.withColumn("_prev", prev)
-            .where(F.col("_prev").isNotNull() & (F.signum("_d") != F.col("_prev")))
-            .select("symbol", "end",
-                    F.when(F.col("_d") > 0, F.lit("up")).otherwise(F.lit("down"))
-                    .alias("direction"), "sma_5", "sma_15"))
+    """Seconds at which a symbol's 5-second average crosses its 15-second average."""
+    log = tables.average_log(spark, data_dir)
+    decoded = versions.decode_average_messages(log).where("_accepted")
+    return trading.crossovers(versions.keep_latest(
+        decoded, versions.AVERAGE_KEY, ["end", "sma_value", "count_of_vwap"]))
 
 
 def active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

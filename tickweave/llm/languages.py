@@ -23,7 +23,9 @@ PRIOR_PAGES = 5.0
 DECLARED_PAGES = 20.0
 UNKNOWN = "und"
 
-DROPPED = re.compile(r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+TAG = re.compile(r"(?i)<(?:(script)\b|(style)\b|(nav)\b|(!--))?")
+# What ends a script, a style, a menu and a comment.
+ENDS = [re.compile(end) for end in (r"(?i)</script\s*>", r"(?i)</style\s*>", r"(?i)</nav\s*>", "-->")]
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,29 @@ def text_evidence(text: str, model: LetterModel) -> list[float]:
     return (mean * min(len(groups), TEXT_WEIGHT)).tolist()
 
 
+def without_markup(page: str) -> str:
+    """A page with a blank for every tag, comment, script, style and menu.
+
+    The page is read once from left to right; what is never closed counts as a plain tag.
+    """
+    parts, at, unclosed = [], 0, set()
+    while tag := TAG.search(page, at):
+        kind, end = tag.lastindex, None
+        if kind and kind not in unclosed:
+            end = ENDS[kind - 1].search(page, tag.end())
+            if not end:
+                unclosed.add(kind)
+        after = end.end() if end else page.find(">", tag.start()) + 1
+        if not after:
+            break
+        parts.append(page[at:tag.start()])
+        at = after
+    return " ".join([*parts, page[at:]])
+
+
 def page_text(page: str) -> str:
     """The visible text of a page, without menus and scripts."""
-    return html.unescape(DROPPED.sub(" ", page))
+    return html.unescape(without_markup(page))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

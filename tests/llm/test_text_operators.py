@@ -185,6 +185,25 @@ def test_short_and_related_licence_notices(spark):
         (5, "All-rights-reserved", "All rights reserved.")]
 
 
+def test_markup_is_dropped_as_by_one_expression():
+    random = np.random.default_rng(6)
+    plain = re.compile(r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+    parts = ["<script>", "</SCRIPT >", "<nav a='b'>", "</nav>", "<!--", "-->", "<", ">", "text",
+             "<style", "</style>", "<b>", "\n", " "]
+    for _ in range(5000):
+        page = "".join(random.choice(parts, random.integers(0, 14)))
+        assert languages.without_markup(page) == plain.sub(" ", page)
+
+
+def test_work_grows_with_the_text_on_hostile_input(spark):
+    # Made up: scripts that are never closed, and one notice over and over.
+    page = "<script> <!-- < " * 200_000
+    assert len(languages.without_markup(page + ">")) < len(page)
+    notice = "Released under the MIT License. "
+    found = licences.scan_licences(documents(spark, [notice * 20_000]))
+    assert found.filter("licence = 'MIT'").count() == 20_000
+
+
 def test_toxicity_learns_and_undoes_disguises(spark):
     random = np.random.default_rng(5)
     texts = [" ".join(f"n{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in random.integers(0, 600, 60))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 import string
@@ -214,13 +215,21 @@ def find_notices(shingles: np.ndarray, places: set[tuple[int, int]], index: Noti
             first = start + int(inside[0])
             if (notice, first) not in found or found[notice, first][3] < share:
                 found[notice, first] = notice, first, start + int(inside[-1]) + 1, share
-    best: list[tuple[int, int, int, float]] = []
-    for place in sorted(found.values(), key=lambda p: (-p[3], p[1], p[0])):
-        if not any(place[1] < kept[2] and kept[1] < place[2] for kept in best):
-            best.append(place)
+    taken: list[tuple[int, int]] = []
+    best = [place for place in sorted(found.values(), key=lambda p: (-p[3], p[1], p[0]))
+            if take_free(taken, place[1], place[2])]
     return sorted(best, key=lambda p: (p[1], p[0]))
 
 
+def take_free(taken: list[tuple[int, int]], first: int, end: int) -> bool:
+    """Add a span to sorted ones unless it overlaps a neighbour; tells whether it was added."""
+    at = bisect.bisect(taken, (first, end))
+    if (at and taken[at - 1][1] > first) or (at < len(taken) and taken[at][0] < end):
+        return False
+    taken.insert(at, (first, end))
+    return True
+
+
 def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
                   ) -> DataFrame:
     """``doc_id``, ``licence``, ``start``, ``end`` and ``containment`` of every notice found.
@@ -240,9 +249,9 @@ def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column:
             places = [(index.names[notice], first, end + SHINGLE_WORDS - 1, share)
                       for notice, first, end, share in
                       find_notices(shingles[number], near.get(number, set()), index)]
-            for place in short.get(number, []):
-                if not any(place[1] < kept[2] and kept[1] < place[2] for kept in places):
-                    places.append(place)
+            taken = [place[1:3] for place in places]
+            places += [place for place in short.get(number, [])
+                       if take_free(taken, place[1], place[2])]
             if places:
                 words = [match.span() for match in re.finditer(r"\S+", texts[number])]
                 rows += [(ids[number], name, words[first][0], words[end - 1][1], share)

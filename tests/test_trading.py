@@ -7,6 +7,7 @@ import json
 import support
 from pyspark.sql import functions as F
 
+from tickweave import jobs
 from tickweave.operators import feed, ticks, trading, versions
 from tickweave.sources import tables
 
@@ -55,6 +56,16 @@ def test_history_holds_the_bar_table_of_every_moment(spark):
     assert current.count() == versions.final_bars(log).count() < history.count()
 
 
+def test_history_job_writes_days_and_rejects(spark, scratch_dir):
+    jobs.bar_history_job(spark, support.scale_dir("odd"), scratch_dir)
+    log = tables.bar_log(spark, support.scale_dir("odd"))
+    decoded = versions.decode_bar_messages(log)
+    stored = spark.read.parquet(f"{scratch_dir}/bar_history")
+    assert stored.count() == trading.bar_history(decoded).count() > 0
+    rejects = spark.read.parquet(f"{scratch_dir}/bar_rejects")
+    assert rejects.count() == decoded.where("not _accepted").count()
+
+
 def test_positions_never_overlap(spark):
     def frame(rows, schema, column):
         return spark.createDataFrame(rows, schema).withColumn(column, F.timestamp_seconds(column))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.functions.columns import local_date
+from tickweave.operators import bars as bar_ops
+from tickweave.operators import ticks as tick_ops
 from tickweave.operators import versions
 from tickweave.plans import ticks as tick_plans
 from tickweave.sinks import tables as sink_tables
@@ -57,22 +59,23 @@ def daily_average_merge(spark: SparkSession, data_dir: str,
     return merged_averages(log, F.lit(split) if split is not None else _offset_midpoint(log))
 
 
-def backfill_bars(bars: DataFrame, dates) -> DataFrame:
-    """Recomputed bars of the chosen local trading dates, with ``trade_date``."""
-    with_date = bars.withColumn("trade_date", local_date("start"))
-    if isinstance(dates, (list, tuple, set)):
-        return with_date.where(F.col("trade_date").isin(list(dates)))
-    return with_date.where(F.col("trade_date") == dates)
+def backfill_bars(ticks: DataFrame, dates) -> DataFrame:
+    """Bars of the chosen local trading dates, recomputed from those dates' ticks only.
+
+    ``ticks`` are tick records, ``dates`` several dates or one, which may be a column. A bar
+    never spans midnight, so its ticks are all of its own date.
+    """
+    chosen = (F.col("trade_date").isin(list(dates)) if isinstance(dates, (list, tuple, set))
+              else F.col("trade_date") == dates)
+    bars = bar_ops.vwap_bars(ticks.where(chosen), record_keys=tick_ops.RECORD_KEYS)
+    return bars.withColumn("trade_date", local_date("start"))
 
 
 def bar_backfill(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
-    """Bars recomputed from the whole tick topic for chosen dates (default: the latest date).
+    """Bars recomputed from the tick topic for chosen dates (default: the latest date).
 
     ``tickweave.sinks.tables.replace_dates`` writes them over just those date partitions.
     """
-    bars = tick_plans.tick_bars(spark, data_dir)
-    if dates is None:
-        # A bar's local date is its ticks' date, so the latest date comes from the
-        # decoded ticks without computing the bars twice.
-        dates = tick_plans.tick_records(spark, data_dir).select(F.max("trade_date")).scalar()
-    return backfill_bars(bars, dates)
+    ticks = tick_plans.tick_records(spark, data_dir)
+    return backfill_bars(ticks, ticks.select(F.max("trade_date")).scalar()
+                         if dates is None else dates)

@@ -55,6 +55,29 @@ def test_token_files_round_trip(spark, scratch_dir):
         start += len(ids)
 
 
+def test_repeated_words_are_looked_up_once():
+    class Known(dict):
+        asked = 0
+
+        def __getitem__(self, word):
+            Known.asked += 1
+            return super().__getitem__(word)
+
+        def get(self, word):
+            Known.asked += 1
+            return super().get(word)
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    encoder = token_files.WordEncoder(path)
+    encoder.known = Known()
+    texts = ["one two " * 1000 + "end", *[text or "" for text in ODD_TEXTS], "a\nb c", "\na b\n"]
+    found = encoder.encode(texts)
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == [
+        vocabulary(token_files.VOCABULARY).encode(text, add_special_tokens=False).ids
+        for text in texts]
+    assert Known.asked < 200
+
+
 def test_blocks_decode_from_any_checkpoint_and_notice_damage():
     symbols = np.random.default_rng(1).zipf(1.5, 1_300_000) % 300
     table = rans.FrequencyTable.of(np.bincount(symbols, minlength=300))

@@ -7,10 +7,10 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,10 +32,19 @@ DOUBLED = ("  ", " \n", "\n ", "\n\n")
 SPACES = f"\n {OTHER_SPACE}"
 # No merge rule crosses from other characters into white space, so texts may be cut there.
 CHUNK = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+# Letters and the marks behind them are always encoded apart.
+LETTERS_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@[-`{-~]*)")
+# Byte-level vocabularies write each byte as a character that can be seen.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = dict(zip([*VISIBLE, *sorted(set(range(256)) - set(VISIBLE))],
+                           [*VISIBLE, *range(256, 512)]))
 
 
 class WordEncoder:
-    """Encodes whole texts with the tokenizers library, each distinct word once."""
+    """Encodes whole texts with the tokenizers library, each distinct word once.
+
+    Texts are split and put together as columns, so a word that repeats costs no Python step.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -47,42 +56,78 @@ class WordEncoder:
         self.opens_word = np.zeros(self.size, dtype=bool)
         for token, number in self.library.get_vocab().items():
             self.opens_word[number] = token.startswith("Ġ")
+        self.coded = [np.array(number, self.kind).tobytes() for number in range(self.size)]
         self.known: dict[str, bytes] = {}
 
-    def chunks(self, text: str) -> list[str]:
-        """The text in pieces that are encoded apart, each from its white space on."""
-        if any(pair in text for pair in DOUBLED) or any(space in text for space in OTHER_SPACE):
-            return CHUNK.findall(text)
-        # The first word has no blank before it; a line end stands where a blank would.
-        first, *others = text.replace("\n", " \n").split(" ")
-        return [first, *[word if word[:1] == "\n" else " " + word for word in others]]
-
-    def learn(self, new: set[str]) -> None:
-        plain = [chunk for chunk in new
-                 if chunk[:1] == " " and "<|" not in chunk and chunk.split() == [chunk[1:]]]
+    def words(self, texts: list[str]) -> pa.ListArray:
+        """The texts in pieces that are encoded apart, each by its name (see ``word_text``)."""
+        odd = [any(pair in text for pair in DOUBLED) or any(space in text for space in OTHER_SPACE)
+               for text in texts]
+        marked = pa.array([None if cut else "\t" + text for text, cut in zip(texts, odd)],
+                          pa.string())
+        words = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        if any(odd):
+            words = pc.coalesce(words, pa.array(
+                [[word_name(piece) for piece in CHUNK.findall(text)] if cut else None
+                 for text, cut in zip(texts, odd)], pa.list_(pa.string())))
+        return words
+
+    def learn(self, new: list[str]) -> None:
+        plain, rest, marked = [], [], []
+        tokenize, coded = self.library.model.tokenize, self.coded
+        for word in new:
+            match = LETTERS_MARKS.fullmatch(word)
+            if match:
+                letters, marks = match.groups()
+                if letters not in self.known:
+                    text = f" {letters}".encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                    self.known[letters] = b"".join([coded[token.id] for token in tokenize(text)])
+                if marks:
+                    marked.append((word, letters, f"\t{marks}"))
+                continue
+            (plain if "<|" not in word and word.split() == [word] else rest).append(word)
+        width = self.kind.itemsize
         for start in range(0, len(plain), 1000):
             group = plain[start:start + 1000]
-            [found] = self.library.encode_batch_fast(["".join(group)], add_special_tokens=False)
+            [found] = self.library.encode_batch_fast([" " + " ".join(group)],
+                                                     add_special_tokens=False)
             ids = np.array(found.ids)
-            starts = np.flatnonzero(self.opens_word[ids])
-            data, width = ids.astype(self.kind).tobytes(), self.kind.itemsize
-            bounds = [*(starts * width).tolist(), len(data)]
-            self.known.update((chunk, data[bounds[k]:bounds[k + 1]])
-                              for k, chunk in enumerate(group))
-        rest = list(new.difference(plain))
-        for chunk, found in zip(rest, self.library.encode_batch_fast(
-                rest, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, dtype=self.kind).tobytes()
+            data = ids.astype(self.kind).tobytes()
+            starts = (np.flatnonzero(self.opens_word[ids]) * width).tolist()
+            self.known.update(zip(group, map(data.__getitem__,
+                                             map(slice, starts, [*starts[1:], len(data)]))))
+        rest += {marks for _, _, marks in marked}.difference(self.known, rest)
+        for word, found in zip(rest, self.library.encode_batch_fast(
+                [word_text(word) for word in rest], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype=self.kind).tobytes()
+        for word, letters, marks in marked:
+            self.known[word] = self.known[letters] + self.known[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian integers of ``kind``."""
-        split = [self.chunks(text) for text in texts]
-        new = set().union(*(filterfalse(self.known.__contains__, chunks) for chunks in split))
+        split = self.words(texts)
+        places = split.values.dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
         if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {chunk: self.known[chunk] for chunks in split for chunk in chunks
-                          if chunk in self.known}
+            self.known = {word: ids for word, ids in zip(words, found) if ids is not None}
         self.learn(new)
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        ids = pa.array([self.known[word] if ids is None else ids
+                        for word, ids in zip(words, found)], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(places.indices)),
+                              b"").to_pylist()
+
+
+def word_name(piece: str) -> str:
+    """The name of a piece of text: the word alone if just a blank comes before it."""
+    return piece[1:] if piece[:1] == " " and piece[1:2] not in SPACES else "\t" + piece
+
+
+def word_text(name: str) -> str:
+    """The piece of text behind a name: as it is after a tab or with a line end, else after a
+    blank."""
+    return name[1:] if name[:1] == "\t" else name if name[:1] == "\n" else " " + name
 
 
 @functools.lru_cache(maxsize=1)
